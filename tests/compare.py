@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import math
 import os
 
 import duckdb
 import numpy as np
 import pandas as pd
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -23,29 +27,34 @@ def duck(data: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(df: pd.DataFrame) -> pd.DataFrame:
-    out = pd.DataFrame()
-    for c in df.columns:
-        s = df[c]
-        if isinstance(s.dtype, pd.DatetimeTZDtype):
-            s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-        if pd.api.types.is_datetime64_any_dtype(s):
-            s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-            out[c] = s.map(lambda x: None if x is None or pd.isna(x) else int(x))
-            continue
-        if pd.api.types.is_float_dtype(s):
-            out[c] = s.map(lambda x: None if pd.isna(x) else round(float(x), 9))
-            continue
-        out[c] = s.map(lambda x: None if x is None or (isinstance(x, float) and np.isnan(x)) else
-                       (int(x) if isinstance(x, (np.integer,)) else
-                        (bytes(x) if isinstance(x, (bytearray, memoryview)) else
-                         (x.isoformat() if hasattr(x, "isoformat") and not isinstance(x, str) else x))))
-    return out
+def _value(x):
+    """One cell as a plain, comparable Python value."""
+    if x is None or x is pd.NaT or x is pd.NA:
+        return None
+    if isinstance(x, float) or isinstance(x, np.floating):
+        return None if math.isnan(x) else round(float(x), 9)
+    if isinstance(x, np.integer):
+        return int(x)
+    if isinstance(x, pd.Timestamp):
+        if x.tzinfo is not None:
+            x = x.tz_convert("UTC").tz_localize(None)
+        return ("ts", int(x.value // 1000))
+    if isinstance(x, dt.datetime):
+        if x.tzinfo is not None:
+            x = x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", (x - _EPOCH) // dt.timedelta(microseconds=1))
+    if isinstance(x, dt.date):
+        return ("ts", (dt.datetime(x.year, x.month, x.day) - _EPOCH) // dt.timedelta(microseconds=1))
+    if isinstance(x, np.datetime64):
+        return _value(pd.Timestamp(x))
+    if isinstance(x, (bytearray, memoryview)):
+        return bytes(x)
+    return x
 
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    n = _norm(pdf)
-    rows = [tuple(r) for r in n.itertuples(index=False, name=None)]
+    cols = [pdf[c].astype(object).tolist() for c in pdf.columns]
+    rows = [tuple(_value(v) for v in r) for r in zip(*cols)]
     return sorted(rows, key=lambda r: tuple((x is None, repr(type(x)), x if x is not None else 0) for x in r))
 
 
