@@ -2,8 +2,9 @@
 
 A line is split on every comma with no quoting and no per-field trim. Each
 parser adds ``__reason``: NULL for a valid line, else the first failed check
-(``bad_utf8``, ``field_count``, ``not_integer``). Typed columns are NULL on
-rejected lines.
+(``bad_utf8``, ``field_count``, ``not_integer``). The checks count commas and
+match one anchored pattern per line; typed columns split the line and are
+only meaningful on valid lines.
 """
 
 from __future__ import annotations
@@ -14,16 +15,12 @@ from pyspark.sql import functions as F
 from ..schemas import (BATTLE_FIELDS, BATTLE_INT_FIELDS, REASON_BAD_UTF8, REASON_BATTLE_TIME,
                        REASON_FIELD_COUNT, REASON_NOT_INTEGER, SALES_FIELDS, SALES_INT_FIELDS)
 from .sales import in_cities
-from .text import field, is_integer_text, split_fields, to_long
+from .text import field, field_count, fields_pattern, split_fields, to_long
 
 IGNORED = "ignored"
-
-
-def _all_integers(fields: Column, indices: list[int]) -> Column:
-    cond = F.lit(True)
-    for i in indices:
-        cond = cond & F.coalesce(is_integer_text(field(fields, i)), F.lit(False))
-    return cond
+SALES_INT_POS = [SALES_FIELDS.index(n) for n in SALES_INT_FIELDS]
+BATTLE_INT_POS = [BATTLE_FIELDS.index(n) for n in BATTLE_INT_FIELDS]
+CLOCK_POS = SALES_FIELDS.index("unix_timestamp")
 
 
 def _typed(fields: Column, names: list[str], int_names: list[str]) -> list[Column]:
@@ -40,12 +37,11 @@ def parse_sales(df: DataFrame, line: str = "line") -> DataFrame:
     Valid: exactly 8 fields and pieces, buy rate and sell price integers; the
     till clock is typed when it is an integer and NULL otherwise.
     """
-    f = split_fields(line)
-    idx = [SALES_FIELDS.index(n) for n in SALES_INT_FIELDS]
-    reason = (F.when(F.col(line).isNull(), F.lit(REASON_BAD_UTF8))
-               .when(F.size(f) != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
-               .when(~_all_integers(f, idx), F.lit(REASON_NOT_INTEGER)))
-    return df.select("*", *_typed(f, SALES_FIELDS, SALES_INT_FIELDS + ["unix_timestamp"]),
+    c = F.col(line)
+    reason = (F.when(c.isNull(), F.lit(REASON_BAD_UTF8))
+               .when(field_count(c) != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
+               .when(~c.rlike(fields_pattern(len(SALES_FIELDS), SALES_INT_POS)), F.lit(REASON_NOT_INTEGER)))
+    return df.select("*", *_typed(split_fields(line), SALES_FIELDS, SALES_INT_FIELDS + ["unix_timestamp"]),
                      reason.alias("__reason"))
 
 
@@ -58,17 +54,17 @@ def parse_profit_sales(df: DataFrame, line: str = "line", require_timestamp: boo
     pieces, buy rate and sell price (and an integer till clock when
     ``require_timestamp``).
     """
-    f = split_fields(line)
-    idx = [SALES_FIELDS.index(n) for n in SALES_INT_FIELDS]
-    if require_timestamp:
-        idx = idx + [SALES_FIELDS.index("unix_timestamp")]
-    city = in_cities(field(f, 1)) if cities is None else in_cities(field(f, 1), cities)
-    reason = (F.when(F.col(line).isNull(), F.lit(REASON_BAD_UTF8))
-               .when(F.size(f) < 2, F.lit(REASON_FIELD_COUNT))
+    c = F.col(line)
+    ints = SALES_INT_POS + ([CLOCK_POS] if require_timestamp else [])
+    location = F.regexp_extract(c, "^[^,]*,([^,]*)", 1)
+    city = in_cities(location) if cities is None else in_cities(location, cities)
+    n = field_count(c)
+    reason = (F.when(c.isNull(), F.lit(REASON_BAD_UTF8))
+               .when(n < 2, F.lit(REASON_FIELD_COUNT))
                .when(~city, F.lit(IGNORED))
-               .when(F.size(f) != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
-               .when(~_all_integers(f, idx), F.lit(REASON_NOT_INTEGER)))
-    return df.select("*", *_typed(f, SALES_FIELDS, SALES_INT_FIELDS + ["unix_timestamp"]),
+               .when(n != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
+               .when(~c.rlike(fields_pattern(len(SALES_FIELDS), ints)), F.lit(REASON_NOT_INTEGER)))
+    return df.select("*", *_typed(split_fields(line), SALES_FIELDS, SALES_INT_FIELDS + ["unix_timestamp"]),
                      reason.alias("__reason"))
 
 
@@ -79,12 +75,12 @@ def parse_battles(df: DataFrame, line: str = "line", reject_short_battles: bool
     time. With ``reject_short_battles`` a battle under 10 s is rejected too,
     since it cannot be scored.
     """
-    f = split_fields(line)
-    idx = [BATTLE_FIELDS.index(n) for n in BATTLE_INT_FIELDS]
-    reason = (F.when(F.col(line).isNull(), F.lit(REASON_BAD_UTF8))
-               .when(F.size(f) < len(BATTLE_FIELDS), F.lit(REASON_FIELD_COUNT))
-               .when(~_all_integers(f, idx), F.lit(REASON_NOT_INTEGER)))
+    c = F.col(line)
+    reason = (F.when(c.isNull(), F.lit(REASON_BAD_UTF8))
+               .when(field_count(c) < len(BATTLE_FIELDS), F.lit(REASON_FIELD_COUNT))
+               .when(~c.rlike(fields_pattern(len(BATTLE_FIELDS), BATTLE_INT_POS, more_allowed=True)),
+                     F.lit(REASON_NOT_INTEGER)))
     if reject_short_battles:
-        t = to_long(field(f, BATTLE_FIELDS.index("battle_time")))
+        t = to_long(field(split_fields(line), BATTLE_FIELDS.index("battle_time")))
         reason = reason.when(t < 10, F.lit(REASON_BATTLE_TIME))
-    return df.select("*", *_typed(f, BATTLE_FIELDS, BATTLE_INT_FIELDS), reason.alias("__reason"))
+    return df.select("*", *_typed(split_fields(line), BATTLE_FIELDS, BATTLE_INT_FIELDS), reason.alias("__reason"))

@@ -1,7 +1,9 @@
 """Decoding, trimming, splitting and integer checks as Column expressions.
 
-All of it runs in the JVM: strict UTF-8 validation, a Unicode-aware strip and a
-comma split that keeps empty trailing fields, like Python's ``str.split(',')``.
+All of it runs in the JVM: strict UTF-8 validation, a strip of surrounding
+Unicode whitespace and a comma split that keeps empty trailing fields, like
+Python's ``str.split(',')``. Validation is written so that one row costs one
+anchored pattern match: a line is not split just to be checked.
 """
 
 from __future__ import annotations
@@ -9,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.strip() removes: Unicode White_Space (which
-# Java's (?U)\s matches) plus the four ASCII information separators 0x1C-0x1F.
-_WS = r"[\s\x1c-\x1f]"
-STRIP_PATTERN = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
+# The characters Python's str.strip() removes: Unicode White_Space plus the
+# four ASCII information separators 0x1C-0x1F.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
+# The same set as a regular-expression class.
+WS_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 # An integer: optional sign and ASCII digits, surrounding whitespace allowed.
-INTEGER_PATTERN = r"(?U)^" + _WS + r"*[+-]?[0-9]+" + _WS + r"*$"
+# At most 18 significant digits, so that every accepted value fits a BIGINT.
+INTEGER_BODY = r"[+-]?0*[0-9]{1,18}"
+INTEGER_FIELD = WS_CLASS + "*" + INTEGER_BODY + WS_CLASS + "*"
 
 
 def col_of(c: Column | str) -> Column:
@@ -28,7 +35,7 @@ def decode_utf8_strict(value: Column | str) -> Column:
 
 def strip_unicode(text: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (CR, LF, U+00A0, U+3000...)."""
-    return F.regexp_replace(col_of(text), STRIP_PATTERN, "")
+    return F.btrim(col_of(text), F.lit(WHITESPACE))
 
 
 def decode_line(value: Column | str) -> Column:
@@ -46,18 +53,25 @@ def field(fields: Column | str, index: int) -> Column:
     return F.get(col_of(fields), index)
 
 
-def is_integer_text(text: Column | str) -> Column:
-    """True when the text is an integer: sign, ASCII digits, padding allowed.
+def field_count(line: Column | str) -> Column:
+    """Number of comma-separated fields (an empty line has one)."""
+    c = col_of(line)
+    return F.length(c) - F.length(F.replace(c, F.lit(","), F.lit(""))) + 1
 
-    Values beyond the BIGINT range are not accepted, since no column can hold
-    them.
-    """
-    c = col_of(text)
-    return (c.rlike(INTEGER_PATTERN)
-            & strip_unicode(c).try_cast("long").isNotNull())
+
+def fields_pattern(n_fields: int, integer_fields: list[int], more_allowed: bool = False) -> str:
+    """An anchored pattern for a line of ``n_fields`` fields with integers at the given positions."""
+    parts = [INTEGER_FIELD if i in integer_fields else "[^,]*" for i in range(n_fields)]
+    tail = "(,.*)?" if more_allowed else ""
+    return "(?s)^" + ",".join(parts) + tail + "$"
+
+
+def is_integer_text(text: Column | str) -> Column:
+    """True when the text is an integer: sign, ASCII digits, padding allowed."""
+    return col_of(text).rlike("(?s)^" + INTEGER_FIELD + "$")
 
 
 def to_long(text: Column | str) -> Column:
     """The integer a text holds, or NULL when it holds none."""
     c = col_of(text)
-    return F.when(c.rlike(INTEGER_PATTERN), strip_unicode(c).try_cast("long"))
+    return F.when(is_integer_text(c), strip_unicode(c).cast("long"))
