@@ -43,3 +43,22 @@ def min_at_or_after(values: DataFrame, index_col: str, value_col: str,
     hits = running.where(F.col("__m") == 1).join(blocks.select("__blk", "__later"), "__blk")
     return hits.select(F.col("__i").alias(query_col),
                        F.least(F.col("__in"), F.col("__later")).alias(out_col))
+
+
+def min_after(values: DataFrame, index_col: str, value_col: str, out_col: str,
+              block_size: int = 4096) -> DataFrame:
+    """Rows ``(index_col, out_col)``: for each index, the least value at a greater index.
+
+    ``values`` holds one row per index. Same blocked scan as
+    :func:`min_at_or_after`, without a separate set of queries.
+    """
+    v = values.select(F.col(index_col).cast("long").alias("__i"), F.col(value_col).alias("__v"),
+                      F.floor(F.col(index_col) / block_size).alias("__blk"))
+    in_block = Window.partitionBy("__blk").orderBy(F.col("__i").desc())
+    v = v.withColumn("__in", F.min("__v").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
+    blocks = v.groupBy("__blk").agg(F.min("__v").alias("__bv"))
+    later = Window.orderBy(F.col("__blk").desc())
+    blocks = blocks.withColumn(
+        "__later", F.min("__bv").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+    out = v.join(blocks.select("__blk", "__later"), "__blk")
+    return out.select(F.col("__i").alias(index_col), F.least("__in", "__later").alias(out_col))
