@@ -21,12 +21,13 @@ from ..operators.sessions import session_window_column, strict_session_end
 from ..plans.feed_jobs import battle_parser, profit_sales_parser
 from ..plans.feeds import BATTLE_ROW_COLS, SALES_ROW_COLS
 from ..plans.game import SCORE_KEY, SESSION_GAP_S, scored
-from ..plans.sales import (PRODUCT_LABEL, PRODUCT_SESSION_GAP_S, STORE_LABEL, STORE_WINDOW_S,
-                           store_window_profit, valid_sales)
+from ..plans.sales import (PANE_COUNT, PANE_DELAY_S, PRODUCT_LABEL, PRODUCT_SESSION_GAP_S, STORE_LABEL,
+                           STORE_WINDOW_S, store_window_profit, valid_sales)
 from ..session import join_path
 from ..sources.sinks import read_batches, write_batch
 from ..sources.streams import read_message_stream
 from .landing import start_landing
+from .panes import live_count_or_delay
 from .runner import with_trigger
 
 
@@ -111,6 +112,26 @@ def start_session_mean_points(spark: SparkSession, source: str, run_dir: str,
                                                    [*SCORE_KEY, "window_start"]), trigger)]
 
 
+def start_store_panes(spark: SparkSession, source: str, run_dir: str, count_n: int | None = PANE_COUNT,
+                      delay_s: float = PANE_DELAY_S, accumulate: bool = False, once: bool = False,
+                      trigger: str | None = None, max_files_per_trigger: int | None = None
+                      ) -> list[StreamingQuery]:
+    """Store panes per 20 s window, emitted live as they close.
+
+    Defaults: a pane every 5 sales or 10 s. ``count_n=None`` gives early panes
+    every 10 s and the on-time pane; ``once`` gives the one-shot pane 10 s
+    after the window's first sale.
+    """
+    landing = start_landing(spark, source, join_path(run_dir, "landing"), profit_sales_parser(),
+                            SALES_ROW_COLS, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
+    msgs = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    valid = valid_sales(profit_sales_parser()(msgs).where(F.col("__reason").isNull()))
+    panes = live_count_or_delay(valid, ["store_id"], "publish_ts", "seq", "profit", STORE_WINDOW_S,
+                                count_n, delay_s, accumulate=accumulate, once=once)
+    emit = _emit_to(run_dir, ["store_id", "profit", F.lit(STORE_LABEL)], ["store_id", "window_start", "pane_index"])
+    return [landing, _start(panes, run_dir, emit, trigger)]
+
+
 def emitted(spark: SparkSession, run_dir: str) -> DataFrame:
     """Every result row emitted so far by a live job."""
     return read_batches(spark, join_path(run_dir, "results"))

@@ -148,3 +148,35 @@ def test_running_wins_upsert_is_idempotent(spark):
     assert once.count() == panes.select("scope", "id", "name", "window_start").distinct().count()
     totals = once.groupBy("scope").agg(F.sum("wins").alias("w")).collect()
     assert all(r.w == battles.count() for r in totals)
+
+
+def _pane_key(df):
+    return df.select("store_id", "window_start", "pane_index", "n_rows", "profit")
+
+
+@pytest.mark.parametrize("accumulate", [False, True])
+def test_live_panes_equal_batch(spark, accumulate):
+    from panecraft.operators.panes import count_or_delay
+    got, expected = _live_case(
+        spark, lambda s, f, r, **kw: live.start_store_panes(s, f, r, accumulate=accumulate, **kw),
+        lambda v: count_or_delay(v, ["store_id"], "publish_ts", "seq", "profit", 20, 5, 10, accumulate=accumulate))
+    assert got.count() > 0
+    assert _same(_pane_key(got), _pane_key(expected))
+
+
+@pytest.mark.parametrize("mode", ["once", "early_ontime"])
+def test_live_delay_panes_equal_batch(spark, mode):
+    from panecraft.operators.panes import early_ontime_panes, once_after_delay
+    once = mode == "once"
+
+    def start(s, f, r, **kw):
+        return live.start_store_panes(s, f, r, count_n=None, once=once, **kw)
+
+    def batch(v):
+        if once:
+            return once_after_delay(v, ["store_id"], "publish_ts", "profit", 20, 10)
+        return early_ontime_panes(v, ["store_id"], "publish_ts", "profit", 20, 10)
+
+    got, expected = _live_case(spark, start, batch)
+    assert got.count() > 0
+    assert _same(_pane_key(got), _pane_key(expected))
