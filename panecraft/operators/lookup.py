@@ -1,8 +1,10 @@
-"""Suffix minimum lookups: for a query index q, the least value at index >= q.
+"""Suffix-minimum lookups: for a query index q, the least value at index >= q.
 
-Used to find when a window closes (the first arrival of any later row) and the
-event-time watermark (the first arrival at or past a threshold). The values
-table holds one row per non-empty time bucket, not per input row.
+Used to find when a window closes (the first arrival in any later window) and
+the event-time watermark (the first arrival at or past a threshold). The
+input is one small table derived from a single aggregate of the rows: value
+rows ``(index, value)`` and query rows ``(index, NULL)``, so the rows are
+read once.
 
 The scan is blocked so that no single task sees the whole table: a running
 minimum inside each block of ``block_size`` consecutive indices (one window
@@ -15,50 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+VALUE, QUERY = 0, 1
 
-def min_at_or_after(values: DataFrame, index_col: str, value_col: str,
-                    queries: DataFrame, query_col: str, out_col: str,
-                    block_size: int = 4096) -> DataFrame:
-    """Rows ``(query_col, out_col)``: min of ``value_col`` over indices >= query.
 
-    ``out_col`` is NULL when no value lies at or after the query index.
-    """
-    vtype = values.schema[value_col].dataType
-    v = values.select(F.col(index_col).cast("long").alias("__i"),
-                      F.col(value_col).alias("__v"), F.lit(0).alias("__m"))
-    q = (queries.select(F.col(query_col).cast("long").alias("__i")).distinct()
-                .select("__i", F.lit(None).cast(vtype).alias("__v"), F.lit(1).alias("__m")))
-    both = v.unionByName(q).withColumn("__blk", F.floor(F.col("__i") / block_size))
+def suffix_min(items: DataFrame, block_size: int = 4096) -> DataFrame:
+    """Answer the query rows of ``items``.
 
+    ``items`` has ``__i`` (long index), ``__v`` (value, NULL on query rows),
+    ``__m`` (:data:`VALUE` or :data:`QUERY`) and any payload columns. Returns
+    the query rows with ``__res``: the least ``__v`` over value rows whose
+    index is at least the query's (NULL when there is none).
+    """
+    both = items.withColumn("__blk", F.floor(F.col("__i") / block_size))
+    # Descending index; at equal index value rows come before query rows.
     in_block = Window.partitionBy("__blk").orderBy(F.col("__i").desc(), F.col("__m"))
     running = both.withColumn(
         "__in", F.min("__v").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    # One row per block; small enough for a single ordered pass.
     blocks = both.groupBy("__blk").agg(F.min("__v").alias("__bv"))
     later = Window.orderBy(F.col("__blk").desc())
     blocks = blocks.withColumn(
         "__later", F.min("__bv").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+    hits = running.where(F.col("__m") == QUERY).join(blocks.select("__blk", "__later"), "__blk")
+    return hits.withColumn("__res", F.least("__in", "__later")).drop("__in", "__later", "__blk")
 
-    hits = running.where(F.col("__m") == 1).join(blocks.select("__blk", "__later"), "__blk")
-    return hits.select(F.col("__i").alias(query_col),
-                       F.least(F.col("__in"), F.col("__later")).alias(out_col))
-
-
-def min_after(values: DataFrame, index_col: str, value_col: str, out_col: str,
-              block_size: int = 4096) -> DataFrame:
-    """Rows ``(index_col, out_col)``: for each index, the least value at a greater index.
 
-    ``values`` holds one row per index. Same blocked scan as
-    :func:`min_at_or_after`, without a separate set of queries.
-    """
-    v = values.select(F.col(index_col).cast("long").alias("__i"), F.col(value_col).alias("__v"),
-                      F.floor(F.col(index_col) / block_size).alias("__blk"))
-    in_block = Window.partitionBy("__blk").orderBy(F.col("__i").desc())
-    v = v.withColumn("__in", F.min("__v").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
-    blocks = v.groupBy("__blk").agg(F.min("__v").alias("__bv"))
-    later = Window.orderBy(F.col("__blk").desc())
-    blocks = blocks.withColumn(
-        "__later", F.min("__bv").over(later.rowsBetween(Window.unboundedPreceding, -1)))
-    out = v.join(blocks.select("__blk", "__later"), "__blk")
-    return out.select(F.col("__i").alias(index_col), F.least("__in", "__later").alias(out_col))
+def item(index, value, kind: int, **payload):
+    """One entry of an items array: index, value (or NULL), kind, payload columns."""
+    return F.struct(index.cast("long").alias("__i"), value.alias("__v"), F.lit(kind).alias("__m"),
+                    *[c.alias(name) for name, c in payload.items()])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,14 +68,12 @@ def join_path(root: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be checked."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder and read it from there.
 
-
-def is_local_file(path: str) -> bool:
-    return os.path.isfile(local_path(path))
+    For intermediate results that several branches of a job read: they are
+    computed once, survive the loss of executors, and later stages start from
+    the written files instead of recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
