@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.encoding import tuple_message
 from ..operators.sessions import session_window_column, strict_session_end
+from ..operators.windows import windowed_aggregate
 from ..plans.feed_jobs import battle_parser, profit_sales_parser
 from ..plans.feeds import BATTLE_ROW_COLS, SALES_ROW_COLS
 from ..plans.game import SCORE_KEY, SESSION_GAP_S, scored
@@ -112,6 +113,31 @@ def start_session_mean_points(spark: SparkSession, source: str, run_dir: str,
                                                    [*SCORE_KEY, "window_start"]), trigger)]
 
 
+def start_store_profit_event_time(spark: SparkSession, source: str, run_dir: str,
+                                  size_s: int = STORE_WINDOW_S, allowed_lateness: str = "0 seconds",
+                                  trigger: str | None = None, max_files_per_trigger: int | None = None
+                                  ) -> list[StreamingQuery]:
+    """Store profit per window of the till clock, emitted when the watermark passes the window.
+
+    The watermark follows the greatest till time seen, minus
+    ``allowed_lateness``; sales for windows it has passed are dropped. A
+    live watermark moves once per micro-batch, so which late sales are
+    dropped depends on batch boundaries; the batch job
+    ``store_profit_event_time`` applies the per-arrival rule exactly.
+    """
+    parse = profit_sales_parser(require_timestamp=True)
+    landing = start_landing(spark, source, join_path(run_dir, "landing"), parse, SALES_ROW_COLS,
+                            trigger=trigger, max_files_per_trigger=max_files_per_trigger)
+    msgs = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    valid = (valid_sales(parse(msgs).where(F.col("__reason").isNull()), extra=["unix_timestamp"])
+             .withColumn("event_ts", F.timestamp_seconds("unix_timestamp"))
+             .withWatermark("event_ts", allowed_lateness))
+    agg = windowed_aggregate(valid, ["store_id"], "event_ts", size_s,
+                             [F.count(F.lit(1)).alias("n_rows"), F.sum("profit").alias("profit")])
+    emit = _emit_to(run_dir, ["store_id", "profit"], ["store_id", "window_start"])
+    return [landing, _start(agg, run_dir, emit, trigger)]
+
+
 def start_store_panes(spark: SparkSession, source: str, run_dir: str, count_n: int | None = PANE_COUNT,
                       delay_s: float = PANE_DELAY_S, accumulate: bool = False, once: bool = False,
                       trigger: str | None = None, max_files_per_trigger: int | None = None

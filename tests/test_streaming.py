@@ -180,3 +180,47 @@ def test_live_delay_panes_equal_batch(spark, mode):
     got, expected = _live_case(spark, start, batch)
     assert got.count() > 0
     assert _same(_pane_key(got), _pane_key(expected))
+
+
+def test_live_event_time_on_time_feed_equals_batch(spark):
+    # made up for the test: the sales feed with every till clock set to its publish second,
+    # so no sale is late and the live watermark drops nothing
+    from panecraft.plans.event_time import event_time_sales, store_event_time_profit
+    folder, files, pdf = _split_feed("shop_feed")
+    seconds = pdf["publish_ts"].map(lambda t: int(t.timestamp()))
+
+    def retime(part, secs):
+        out = part.copy()
+        out["value"] = [_set_clock(v, s) for v, s in zip(part["value"], secs)]
+        return out
+
+    run = tempfile.mkdtemp()
+    size = len(files[0][1])
+    _write(retime(files[0][1], seconds.iloc[:size]), files[0][0])
+    for q in live.start_store_profit_event_time(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+        finish(q, 300)
+    _write(retime(files[1][1], seconds.iloc[size:]), files[1][0])
+    closing = _closing_message(pdf)
+    closing["value"] = [_set_clock(closing["value"][0], int(closing["publish_ts"][0].timestamp()))]
+    _write(closing, os.path.join(folder, "part-9.parquet"))
+    for q in live.start_store_profit_event_time(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+        finish(q, 300)
+    got = live.emitted(spark, run).where(F.col("store_id") != "STR_CLOSE")
+    landed = feeds.valid_rows(profit_sales_parser(True)(spark.read.parquet(folder)), SALES_ROW_COLS)
+    expected = store_event_time_profit(event_time_sales(landed)).where(F.col("store_id") != "STR_CLOSE")
+    assert got.count() > 0
+    assert _same(got.select(expected.columns), expected)
+
+
+def _set_clock(value, second):
+    """Replace the till clock (last field) of a valid-looking sales line."""
+    try:
+        line = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return value
+    body = line.rstrip("\r\n")
+    fields = body.split(",")
+    if len(fields) != 8:
+        return value
+    fields[7] = str(second)
+    return (",".join(fields) + line[len(body):]).encode("utf-8")
