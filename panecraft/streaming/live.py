@@ -21,7 +21,8 @@ from ..operators.sessions import session_window_column, strict_session_end
 from ..operators.windows import windowed_aggregate
 from ..plans.feed_jobs import battle_parser, profit_sales_parser
 from ..plans.feeds import BATTLE_ROW_COLS, SALES_ROW_COLS
-from ..plans.game import SCORE_KEY, SESSION_GAP_S, scored
+from ..plans.game import (SCORE_KEY, SESSION_GAP_S, WINS_PANE_COUNT, WINS_PANE_DELAY_S, WINS_WINDOW_S,
+                          scored, wins)
 from ..plans.sales import (PANE_COUNT, PANE_DELAY_S, PRODUCT_LABEL, PRODUCT_SESSION_GAP_S, STORE_LABEL,
                            STORE_WINDOW_S, store_window_profit, valid_sales)
 from ..session import join_path
@@ -158,6 +159,30 @@ def start_store_panes(spark: SparkSession, source: str, run_dir: str, count_n: i
     return [landing, _start(panes, run_dir, emit, trigger)]
 
 
+def start_player_team_wins(spark: SparkSession, source: str, run_dir: str,
+                           trigger: str | None = None, max_files_per_trigger: int | None = None
+                           ) -> list[StreamingQuery]:
+    """Running wins per player and per team in 100 s windows, a pane every 60 wins or 30 s.
+
+    Each valid battle is a win of its player and of its team; panes
+    accumulate and are stamped with their emission time, and each is
+    published as ``('<Player|Team> ,<id>,<name>', wins, '<time>')``.
+    """
+    parse = battle_parser()
+    landing = start_landing(spark, source, join_path(run_dir, "landing"), parse, BATTLE_ROW_COLS,
+                            trigger=trigger, max_files_per_trigger=max_files_per_trigger)
+    msgs = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    w = wins(parse(msgs).where(F.col("__reason").isNull())).withColumn("__one", F.lit(1))
+    panes = live_count_or_delay(w, ["scope", "id", "name"], "publish_ts", "seq", "__one", WINS_WINDOW_S,
+                                WINS_PANE_COUNT, WINS_PANE_DELAY_S, accumulate=True, value_out="wins")
+    panes = panes.withColumn("emitted_at", F.current_timestamp())
+    key_text = F.concat(F.col("scope"), F.lit(" ,"), F.coalesce("id", F.lit("None")), F.lit(","),
+                        F.coalesce("name", F.lit("None")))
+    emit = _emit_to(run_dir, [key_text, F.col("wins"), F.date_format("emitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")],
+                    ["scope", "id", "name", "window_start", "pane_index"])
+    return [landing, _start(panes, run_dir, emit, trigger)]
+
+
 def emitted(spark: SparkSession, run_dir: str) -> DataFrame:
     """Every result row emitted so far by a live job."""
     return read_batches(spark, join_path(run_dir, "results"))

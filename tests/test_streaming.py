@@ -224,3 +224,27 @@ def _set_clock(value, second):
         return value
     fields[7] = str(second)
     return (",".join(fields) + line[len(body):]).encode("utf-8")
+
+
+def test_live_player_team_wins_equal_batch(spark):
+    from panecraft.plans.game import running_win_panes
+    folder, files, pdf = _split_feed("game_feed")
+    run = tempfile.mkdtemp()
+    _write(files[0][1], files[0][0])
+    for q in live.start_player_team_wins(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+        finish(q, 300)
+    _write(files[1][1], files[1][0])
+    # made up for the test: one valid battle a day after the feed ends, to close every window
+    closing = pd.DataFrame({"msg_id": ["close"], "publish_ts": [pdf["publish_ts"].max() + pd.Timedelta(days=1)],
+                            "seq": [10 ** 12],
+                            "value": [b"GM_X,PL_X,x,TM_X,x,bow,5,M1,PL_Y,y,TM_Y,y,bow,1,M2,20\n"]})
+    _write(closing, os.path.join(folder, "part-9.parquet"))
+    for q in live.start_player_team_wins(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+        finish(q, 300)
+    keys = ["scope", "id", "name", "window_start", "pane_index", "wins"]
+    got = live.emitted(spark, run).where(~F.col("id").isin("PL_X", "TM_X")).select(keys)
+    landed = feeds.valid_rows(feeds.parsed_battle_messages(spark.read.parquet(folder)), feeds.BATTLE_ROW_COLS)
+    expected = running_win_panes(landed).where(~F.col("id").isin("PL_X", "TM_X")).select(keys)
+    assert got.count() > 0
+    assert _same(got, expected)
+    assert live.emitted_messages(spark, run).count() == live.emitted(spark, run).count()
