@@ -7,7 +7,8 @@ already holds ``count_n`` rows, or at least ``delay`` after the pane's first
 row, closes it and opens the next. Closed panes are emitted at once as
 ``EARLY``. When the watermark passes the window end the group times out and
 the pane still open is emitted, ``EARLY`` if its delay had already run out by
-then and ``ON_TIME`` otherwise; the state is then dropped. With
+then and ``ON_TIME`` otherwise; the state is then dropped, and sales that
+still arrive for that window are late and dropped. With
 ``accumulate`` each pane carries the window's totals so far.
 
 Pane boundaries, sizes and sums equal those of
@@ -76,12 +77,16 @@ def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, val
         else:
             t0, n, v, pane, acc_n, acc_v, end = None, 0, 0, 0, 0, 0, ws + size
         out = []
-        if state.hasTimedOut:
+        watermark = state.getCurrentWatermarkMs() * 1000
+        if state.hasTimedOut or end <= watermark:
+            # The watermark has passed the window end: emit the pane still open
+            # and drop the state. Sales arriving now for this window are late
+            # (allowed lateness 0) and are dropped, never a second pane.
             if n > 0:
-                watermark = state.getCurrentWatermarkMs() * 1000
                 timing = EARLY if n == n_max or t0 + delay <= watermark else ON_TIME
                 out.append(_pane_row(group_key, ws, end, pane, timing, n, v, acc_n, acc_v, accumulate))
-            state.remove()
+            if state.exists:
+                state.remove()
         else:
             frames = [b for b in batches if len(b)]
             if frames:

@@ -248,3 +248,25 @@ def test_live_player_team_wins_equal_batch(spark):
     assert got.count() > 0
     assert _same(got, expected)
     assert live.emitted_messages(spark, run).count() == live.emitted(spark, run).count()
+
+
+def test_live_panes_drop_sales_for_closed_windows(spark):
+    # made-up sales: a window [0, 20) closed by a sale at 25 s, then a sale for it
+    # arriving afterwards (late) and a sale at 65 s
+    t0 = pd.Timestamp("2026-01-01", tz="UTC")
+
+    def batch(rows):
+        return pd.DataFrame({"msg_id": [f"m{s}" for s, _, _ in rows],
+                             "publish_ts": [t0 + pd.Timedelta(seconds=p) for _, p, _ in rows],
+                             "seq": [s for s, _, _ in rows],
+                             "value": [f"S1,Mumbai,P1,Toys,1,1,{1 + v},0\r\n".encode() for _, _, v in rows]})
+
+    folder, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    steps = [[(1, 0, 1), (2, 1, 2), (3, 25, 4)], [(4, 3, 100), (5, 65, 8)], [(6, 200, 16)]]
+    for i, rows in enumerate(steps):
+        _write(batch(rows), os.path.join(folder, f"part-{i}.parquet"))
+    for q in live.start_store_panes(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+        finish(q, 300)
+    got = sorted((r.window_start.second + 60 * r.window_start.minute, r.pane_index, r.n_rows, r.profit)
+                 for r in live.emitted(spark, run).collect())
+    assert got == [(0, 0, 2, 3), (20, 0, 1, 4), (60, 0, 1, 8)]
