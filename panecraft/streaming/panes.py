@@ -38,11 +38,6 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _pane_row(key, window_start_us, end_us, pane, timing, n, v, acc_n, acc_v, accumulate):
-    return (*key, window_start_us, end_us, pane, timing,
-            acc_n if accumulate else n, acc_v if accumulate else v)
-
-
 def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, value: str,
                         size_s: int, count_n: int | None, delay_s: float, watermark_delay: str = "0 seconds",
                         accumulate: bool = False, once: bool = False,
@@ -64,12 +59,20 @@ def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, val
            T.StructField("pane_index", T.LongType()), T.StructField("timing", T.StringType()),
            T.StructField("n_rows", T.LongType()), T.StructField(value_out, T.LongType())])
 
+    out_names = [f.name for f in out_schema.fields]
     prepared = (rows.withWatermark(ts, watermark_delay)
                     .withColumn("__us", F.unix_micros(F.col(ts)))
                     .withColumn("__ws", F.floor(F.col("__us") / size).cast("long") * size)
                     .select(*keys, F.col(ts), "__ws", "__us", F.col(seq).alias("__seq"),
                             F.col(value).cast("long").alias("__v")))
 
+    early, on_time = EARLY, ON_TIME
+
+    # Defined here so that the function and everything it uses travel to the
+    # Python workers by value.
+    def pane_row(group_key, ws, end, pane, timing, n, v, acc_n, acc_v):
+        return (*group_key, ws, end, pane, timing, acc_n if accumulate else n, acc_v if accumulate else v)
+
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         group_key, ws = tuple(key[:-1]), int(key[-1])
         if state.exists:
@@ -83,8 +86,8 @@ def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, val
             # and drop the state. Sales arriving now for this window are late
             # (allowed lateness 0) and are dropped, never a second pane.
             if n > 0:
-                timing = EARLY if n == n_max or t0 + delay <= watermark else ON_TIME
-                out.append(_pane_row(group_key, ws, end, pane, timing, n, v, acc_n, acc_v, accumulate))
+                timing = early if n == n_max or t0 + delay <= watermark else on_time
+                out.append(pane_row(group_key, ws, end, pane, timing, n, v, acc_n, acc_v))
             if state.exists:
                 state.remove()
         else:
@@ -95,7 +98,7 @@ def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, val
                     if once and pane > 0:
                         break
                     if n > 0 and (n == n_max or us >= t0 + delay):
-                        out.append(_pane_row(group_key, ws, end, pane, EARLY, n, v, acc_n, acc_v, accumulate))
+                        out.append(pane_row(group_key, ws, end, pane, early, n, v, acc_n, acc_v))
                         pane, n, v = pane + 1, 0, 0
                         if once:
                             break
@@ -105,7 +108,7 @@ def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, val
                     acc_n, acc_v = acc_n + 1, acc_v + (0 if val is None else int(val))
             state.update((t0, n, v, pane, acc_n, acc_v, end))
             state.setTimeoutTimestamp(end // 1000)
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+        yield pd.DataFrame(out, columns=out_names)
 
     panes = prepared.groupBy(*keys, "__ws").applyInPandasWithState(
         step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
