@@ -37,14 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, landed tables and lineage cuts all live below it,
     so that they survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # Local mode runs every executor on this machine, so a local folder
-        # is shared by all of them.
-        root = tempfile.mkdtemp(prefix="panecraft-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # is shared by all of them. The setting itself cannot change on a
+        # running session; the context's checkpoint folder can.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panecraft-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
