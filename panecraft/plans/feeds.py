@@ -63,7 +63,9 @@ def check_no_rejects(parsed: DataFrame) -> None:
     """Fail fast: raise when any line was rejected."""
     bad = parsed.where(F.col("__reason").isNotNull() & (F.col("__reason") != "ignored")).limit(1).collect()
     if bad:
-        raise RejectedLinesError(f"line rejected ({bad[0]['__reason']}): {bad[0]['msg_id'] if 'msg_id' in bad[0] else ''}")
+        first = bad[0].asDict()
+        where = first.get("msg_id") or f"{first.get('file_name', '')}:{first.get('line_no', '')}"
+        raise RejectedLinesError(f"line rejected ({first['__reason']}): {where}")
 
 
 def land(parsed: DataFrame, valid_cols: list[str], valid_dir: str, reject_dir: str,
