@@ -19,6 +19,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

@@ -45,14 +45,17 @@ def test_read_text_lines_and_export_rules(spark):
                  b"S1,Mumbai,P1,Toys,2,10,15,100\r\n\r\nS1,Mumbai,P1,Toys,2,x,15,100\r\n")
     with open(os.path.join(folder, "b.csv"), "wb") as fh:
         fh.write(b"S2,Pune,P2,Toys,1,1,2,5\nS2,Pune,P2,Toys,1,1,2\n")
+    with open(os.path.join(folder, "c.csv"), "wb") as fh:
+        fh.write(b"h\nS3,Pune,P3,Toys,1,1,2,5\n\n")
     lines = read_text_lines(spark, folder)
     got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines.collect())
     assert got == [
         ("a.csv", 1, "store_id,store_location,product_id,product_category,pieces_sold,buy_rate,sell_price,unix_timestamp\r"),
         ("a.csv", 2, "S1,Mumbai,P1,Toys,2,10,15,100\r"), ("a.csv", 3, "\r"),
         ("a.csv", 4, "S1,Mumbai,P1,Toys,2,x,15,100\r"),
-        ("b.csv", 1, "S2,Pune,P2,Toys,1,1,2,5"), ("b.csv", 2, "S2,Pune,P2,Toys,1,1,2")]
+        ("b.csv", 1, "S2,Pune,P2,Toys,1,1,2,5"), ("b.csv", 2, "S2,Pune,P2,Toys,1,1,2"),
+        ("c.csv", 1, "h"), ("c.csv", 2, "S3,Pune,P3,Toys,1,1,2,5"), ("c.csv", 3, "")]
     parsed = export_lines(lines).withColumn("f", F.element_at(F.split("file_name", "/"), -1))
     result = sorted((r.f, r.line_no, r["__reason"]) for r in parsed.select("f", "line_no", "__reason").collect())
     assert result == [("a.csv", 2, None), ("a.csv", 3, "field_count"), ("a.csv", 4, "not_integer"),
-                      ("b.csv", 2, "field_count")]
+                      ("b.csv", 2, "field_count"), ("c.csv", 2, None), ("c.csv", 3, "field_count")]
