@@ -147,7 +147,8 @@ def start_store_panes(spark: SparkSession, source: str, run_dir: str, count_n: i
 
     Defaults: a pane every 5 sales or 10 s. ``count_n=None`` gives early panes
     every 10 s and the on-time pane; ``once`` gives the one-shot pane 10 s
-    after the window's first sale.
+    after the window's first sale; ``delay_s=float("inf")`` gives a pane at
+    every n-th sale plus the remainder at close.
     """
     landing = start_landing(spark, source, join_path(run_dir, "landing"), profit_sales_parser(),
                             SALES_ROW_COLS, trigger=trigger, max_files_per_trigger=max_files_per_trigger)

@@ -20,6 +20,7 @@ watermark's judgement.
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import pandas as pd
@@ -50,7 +51,8 @@ def live_count_or_delay(rows: DataFrame, keys: list[str], ts: str, seq: str, val
     loses the window's later rows. Returns panes as rows (append output mode).
     """
     value_out = value_out or value
-    size, delay = size_s * MICROS, int(round(delay_s * MICROS))
+    size = size_s * MICROS
+    delay = 2 ** 62 if math.isinf(delay_s) else int(round(delay_s * MICROS))
     n_max = int(count_n) if count_n else 2 ** 62
     key_types = {f.name: f.dataType for f in rows.schema.fields}
     out_schema = T.StructType(

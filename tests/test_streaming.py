@@ -270,3 +270,15 @@ def test_live_panes_drop_sales_for_closed_windows(spark):
     got = sorted((r.window_start.second + 60 * r.window_start.minute, r.pane_index, r.n_rows, r.profit)
                  for r in live.emitted(spark, run).collect())
     assert got == [(0, 0, 2, 3), (20, 0, 1, 4), (60, 0, 1, 8)]
+
+
+def test_live_every_n_rows_equal_batch(spark):
+    from panecraft.operators.panes import every_n_rows
+
+    def start(s, f, r, **kw):
+        return live.start_store_panes(s, f, r, delay_s=float("inf"), **kw)
+
+    got, expected = _live_case(
+        spark, start, lambda v: every_n_rows(v, ["store_id"], "publish_ts", "seq", "profit", 20, 5))
+    assert got.count() > 0
+    assert _same(_pane_key(got), _pane_key(expected))
