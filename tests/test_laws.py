@@ -119,3 +119,18 @@ def test_fail_fast_landing(spark, tmp_path):
 def test_cli_runs_a_job(tmp_path):
     from panecraft.cli import find_job
     assert find_job("store_profit_tumbling") is sales.store_profit_tumbling
+
+
+def test_feed_job_laws(spark):
+    from panecraft.plans import feed_jobs
+    from panecraft.plans.feed_jobs import profit_sales_parser
+    parsed = profit_sales_parser()(shop_feed(spark, ODD))
+    total = _total(valid_sales(parsed.where(F.col("__reason").isNull())))
+    assert _total(feed_jobs.store_profit_tumbling_feed(spark, ODD)) == total
+    assert _total(feed_jobs.store_profit_sliding_feed(spark, ODD)) == 3 * total
+    union = feed_jobs.product_store_profit_feed(spark, ODD)
+    for label in ("Product Profit", "Store Profit"):
+        assert _total(union.where(F.col("label") == label)) == total
+    panes = feed_jobs.profit_count_or_delay_feed(spark, ODD).where(F.col("label") == "Store Profit")
+    assert _total(panes) == total
+    assert panes.where((F.col("n_rows") < 1) | (F.col("n_rows") > 5)).count() == 0
