@@ -38,10 +38,6 @@ def window_start(ts: Column | str, size_s: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(col_of(ts)) / size) * size)
 
 
-def plus_seconds(ts: Column | str, seconds: float) -> Column:
-    return F.timestamp_micros(F.unix_micros(col_of(ts)) + int(round(seconds * MICROS)))
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference in seconds as DOUBLE, exact to the microsecond."""
     return (F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))) / float(MICROS)

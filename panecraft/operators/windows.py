@@ -30,9 +30,3 @@ def windowed_aggregate(df: DataFrame, keys: list[str], ts: str, size_s: int,
     names = [a for a in out.columns if a not in keys and a != "__w"]
     return out.select(*keys, F.col("__w.start").alias("window_start"),
                       F.col("__w.end").alias("window_end"), *names)
-
-
-def assign_window(df: DataFrame, ts: str, size_s: int) -> DataFrame:
-    """Add ``window_start``/``window_end`` of the tumbling window holding ``ts``."""
-    w = F.window(ts, f"{size_s} seconds")
-    return df.withColumn("window_start", w.start).withColumn("window_end", w.end)

@@ -282,3 +282,12 @@ def test_live_every_n_rows_equal_batch(spark):
         spark, start, lambda v: every_n_rows(v, ["store_id"], "publish_ts", "seq", "profit", 20, 5))
     assert got.count() > 0
     assert _same(_pane_key(got), _pane_key(expected))
+
+
+def test_console_sink_prints_a_stream(spark):
+    from panecraft.sources.streams import read_message_stream
+    from panecraft.streaming.runner import start_console
+    folder, files, _ = _split_feed("shop_feed", parts=1)
+    _write(files[0][1].head(5), files[0][0])
+    stream = read_message_stream(spark, folder).select("msg_id", "seq")
+    finish(start_console(stream, trigger="available_now", checkpoint_dir=tempfile.mkdtemp()), 300)
