@@ -60,6 +60,11 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         at = upto
 
 
+def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
+    """A column's texts in UTF-8."""
+    return batch.column(column).cast(pa.binary()).to_pylist()
+
+
 def hash_words(texts: list[bytes | None], lower: bool = True, is_space: np.ndarray = _IS_SPACE,
                with_gaps: bool = False) -> Words:
     """Find and hash the words of each text; a missing text has none.
