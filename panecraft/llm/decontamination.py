@@ -18,8 +18,8 @@ from panecraft.sources.tables import read_table
 WINDOW = 8
 #: An item counts as found with this share of its windows, and this share of its values consistent.
 MIN_SHARE, MIN_CONSISTENT = 0.25, 0.5
-#: Item windows that are sent to every executor at most; more are joined by a shuffle.
-BROADCAST_WINDOWS = 1_000_000
+#: Item windows or ids of matching documents sent to every executor at most; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 UNITS = ("km|cm|mm|kg|mg|ml|km/h|mph|miles|mile|feet|ft|inches|inch|metres|meters|metre|meter|litres|liters|litre|liter|"
          "grams|gram|pounds|lbs|hours|hour|minutes|minute|seconds|second|days|day|weeks|week|months|month|years|year|"
          "dollars|dollar|euros|euro|cents|percent|m|g|l|s|h")
@@ -72,28 +72,30 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     words, missing and empty texts match nothing; rows without an id are left
     out; repeated rows count once. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), _plain(F.col(text_col)).alias("plain")).where(
-        "doc_id IS NOT NULL AND plain IS NOT NULL")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("raw")).where(
+        "doc_id IS NOT NULL AND raw IS NOT NULL")
     asked = items.select(F.col(item_col).alias("item_id"), _plain(F.col(item_text_col)).alias("plain")).where(
         "item_id IS NOT NULL AND plain IS NOT NULL")
     windows = cut_lineage(asked.select("item_id", F.posexplode(_windows(_words(_template(F.col("plain"))))).alias("item_at", "hash")))
     sizes = windows.groupBy("item_id").agg(F.count_distinct("hash").alias("item_windows"))
     # A document's windows meet each distinct item window once; items that share it come back afterwards.
     distinct = windows.select("hash").distinct()
-    if windows.count() <= BROADCAST_WINDOWS:
+    if windows.count() <= BROADCAST_ROWS:
         distinct = F.broadcast(distinct)
-    seen = cut_lineage(rows.select("doc_id", F.posexplode(_windows(_words(_template(F.col("plain"))))).alias("doc_at", "hash"))
+    seen = cut_lineage(rows.select("doc_id", F.posexplode(_windows(_words(_template(_plain(F.col("raw")))))).alias("doc_at", "hash"))
                        .join(distinct, "hash", "left_semi"))
-    matched = (seen.select("doc_id", "hash").distinct().join(windows.select("item_id", "hash").distinct(), "hash")
+    matched = cut_lineage(seen.select("doc_id", "hash").distinct().join(windows.select("item_id", "hash").distinct(), "hash")
                .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched")).join(sizes, "item_id")
                .where(F.col("matched") >= MIN_SHARE * F.col("item_windows")))
 
     # Values at the same place of a matching window must correspond one to one.
     ids = matched.select("doc_id").distinct()
+    if matched.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
     slots = _values(asked, "item_id")
     starts = (slots.withColumn("item_at", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - (WINDOW - 1)), "at")))
               .join(windows, ["item_id", "item_at"]).select("item_id", "hash", (F.col("at") - F.col("item_at")).alias("step"), "value"))
-    doc_values = _values(rows.join(ids, "doc_id", "left_semi"), "doc_id").withColumnRenamed("value", "found")
+    doc_values = _values(rows.join(ids, "doc_id", "left_semi").select("doc_id", _plain(F.col("raw")).alias("plain")), "doc_id").withColumnRenamed("value", "found")
     pairs = (starts.join(seen, "hash").withColumn("at", F.col("doc_at") + F.col("step"))
              .join(doc_values, ["doc_id", "at"]).groupBy("doc_id", "item_id", "value", "found").agg(F.count("*").alias("n")))
     steady = (pairs.groupBy("doc_id", "item_id", "value").agg(F.max("n").alias("most"), F.sum("n").alias("n"))

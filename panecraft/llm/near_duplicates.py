@@ -34,12 +34,12 @@ from .workers import ship_package
 
 SHINGLE_WORDS = 5
 COORDINATES, MINIMA = 48, 5
-#: Bits kept of each minimum, for estimating a similarity from signatures alone.
-SKETCH_BITS = 4
-SKETCH_LONGS = COORDINATES * MINIMA * SKETCH_BITS // 64
+#: Minima, and bits kept of each, for estimating a similarity from signatures alone.
+SKETCH_MINIMA, SKETCH_BITS = 960, 2
+SKETCH_LONGS = SKETCH_MINIMA * SKETCH_BITS // 64
 #: How far an estimate may lie below the threshold: over three standard deviations.
-MARGIN = 0.09
-_FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, COORDINATES * MINIMA, dtype=np.int64) * 2 + 1).astype(np.uint32)
+MARGIN = 0.06
+_FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, SKETCH_MINIMA, dtype=np.int64) * 2 + 1).astype(np.uint32)
 
 
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
@@ -69,7 +69,8 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     minima = np.stack([np.minimum.reduceat(short * f, starts) for f in _FACTORS], 1)
     coordinates = np.zeros((len(sets), COORDINATES), np.uint64)
     for k in range(MINIMA):
-        coordinates = mix(coordinates * np.uint64(31) + minima[:, k::MINIMA] + np.uint64(1))
+        some = minima[:, k * COORDINATES:(k + 1) * COORDINATES]
+        coordinates = mix(coordinates * np.uint64(31) + some + np.uint64(1))
     low = (mix(minima.astype(np.uint64)) & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.uint8)
     bits = np.unpackbits(low[:, :, None], axis=2)[:, :, -SKETCH_BITS:].reshape(len(sets), -1)
     return coordinates, np.packbits(bits, axis=1).view(np.uint64)
@@ -145,14 +146,15 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, id_col: str = "doc_id"
     classes = kept(found.where("n_shingles > 0 AND id IS NOT NULL").groupBy("one", "two", "n_shingles").agg(
         F.min("id").alias("rep"), F.min_by(F.struct("coordinates", "sketch"), "id").alias("s")), "classes")
     posted = classes.select("rep", F.posexplode("s.coordinates")).select(
-        "rep", F.xxhash64("pos", "col").alias("list"))
+        "rep", "pos", F.xxhash64("pos", "col").alias("list"))
     lists = posted.groupBy("list").agg(F.min("rep").alias("first"), F.count("*").alias("n")).where("n > 1")
-    posted = kept(posted.join(lists, "list").select("list", "rep", "first"), "lists")
+    posted = kept(posted.join(lists, "list").select("list", "pos", "rep", "first"), "lists")
     sketches = classes.select("rep", "s.sketch")
+    signed = classes.select("rep", "s.sketch", "s.coordinates")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that are similar enough on their full sets."""
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
         sets = kept(rows.join(ids, "id", "left_semi").mapInArrow(_full_sets, "id long, items binary"), f"sets_{name}")
         sets = sets.groupBy("id").agg(F.first("items").alias("items")) if repeated else sets
         both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y"))
@@ -166,18 +168,21 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, id_col: str = "doc_id"
     roots = connected_components(links)
 
     members = (posted.join(roots.toDF("rep", "root"), "rep", "left")
-               .select("list", "rep", "first", F.coalesce("root", "rep").alias("root")))
+               .select("list", "pos", "rep", "first", F.coalesce("root", "rep").alias("root")))
     heads = members.where("rep = first").select("list", F.col("root").alias("head"))
     members = members.join(heads, "list")
     open_lists = members.where("root <> head").select("list").distinct()
-    members = kept(members.join(open_lists, "list", "left_semi").join(sketches, "rep"), "open")
-    outer = members.where("root <> head").select("list", F.col("rep").alias("a"), F.col("root").alias("ra"),
-                                                 F.col("sketch").alias("x"))
+    members = kept(members.join(open_lists, "list", "left_semi").join(signed, "rep"), "open")
+    outer = members.where("root <> head").select("list", "pos", F.col("rep").alias("a"), F.col("root").alias("ra"),
+                                                 F.col("sketch").alias("x"), F.col("coordinates").alias("p"))
     inner = members.where("rep <> first").select("list", F.col("rep").alias("b"), F.col("root").alias("rb"),
-                                                 (F.col("root") == F.col("head")).alias("own"), F.col("sketch").alias("y"))
+                                                 (F.col("root") == F.col("head")).alias("own"), F.col("sketch").alias("y"),
+                                                 F.col("coordinates").alias("q"))
+    # A pair meets in each list that both are in; only the first one counts.
+    first_meeting = F.array_position(F.zip_with("p", "q", lambda p, q: p == q), True) == F.col("pos") + 1
     rest = (outer.join(inner, (outer["list"] == inner["list"]) & (F.col("ra") != F.col("rb"))
-                       & (F.col("own") | (F.col("a") < F.col("b"))) & _likely("x", "y", threshold))
-            .select("a", "b").distinct())
+                       & (F.col("own") | (F.col("a") < F.col("b"))) & _likely("x", "y", threshold) & first_meeting)
+            .select("a", "b"))
     more = confirmed(kept(rest, "pairs_rest"), "rest")
     roots = connected_components(links.union(more)) if more.take(1) else roots
 
