@@ -95,7 +95,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     slots = _values(asked, "item_id")
     starts = (slots.withColumn("item_at", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - (WINDOW - 1)), "at")))
               .join(windows, ["item_id", "item_at"]).select("item_id", "hash", (F.col("at") - F.col("item_at")).alias("step"), "value"))
-    doc_values = _values(rows.join(ids, "doc_id", "left_semi").select("doc_id", _plain(F.col("raw")).alias("plain")), "doc_id").withColumnRenamed("value", "found")
+    # Written out first, or Spark would split every text to see whether it has words before it joins.
+    held = cut_lineage(rows.join(ids, "doc_id", "left_semi"))
+    doc_values = _values(held.select("doc_id", _plain(F.col("raw")).alias("plain")), "doc_id").withColumnRenamed("value", "found")
     pairs = (starts.join(seen, "hash").withColumn("at", F.col("doc_at") + F.col("step"))
              .join(doc_values, ["doc_id", "at"]).groupBy("doc_id", "item_id", "value", "found").agg(F.count("*").alias("n")))
     steady = (pairs.groupBy("doc_id", "item_id", "value").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
