@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from .wordhash import SLICE_BYTES, hash_words
 
 #: Parts kept per worker; beyond this it starts afresh.
-KEPT_PARTS = 1_500_000
+KEPT_PARTS = 2_000_000
 
 # The words that a byte-level vocabulary merges within, for ASCII text.
 _ASCII_WORDS = re.compile(
@@ -56,7 +56,7 @@ class TextEncoder:
         self.lower = (spec["model"].get("end_of_word_suffix") == "</w>"
                       and "Lowercase" in json.dumps(spec.get("normalizer")))
         self.words = _ASCII_LOWER_WORDS if self.lower else _ASCII_WORDS
-        self.seen: dict[int, bytes] = {}
+        self._forget()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each whole text as unsigned 32-bit integers; a missing or empty text has none."""
@@ -82,26 +82,41 @@ class TextEncoder:
             return []
         parts = hash_words(texts, lower=self.lower, with_gaps=not self.lower)
         distinct, which = np.unique(parts.hash, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.seen) > KEPT_PARTS:
-            self.seen.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.seen]
-        if new:
-            at = np.empty(len(keys), np.int64)
-            at[which] = np.arange(len(which))
-            at = at[new]
+        if len(self.keys) > KEPT_PARTS:
+            self._forget()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != distinct)
+        if len(new):
+            one = np.empty(len(distinct), np.int64)
+            one[which] = np.arange(len(which))
+            one = one[new]
             data = parts.data.tobytes()
-            found = [data[a:b].decode() for a, b in zip(parts.start[at].tolist(), parts.end[at].tolist())]
-            self.seen.update(zip([keys[i] for i in new], self._learn(found)))
-        ids = [self.seen[key] for key in keys]
-        size = np.array([len(x) for x in ids], np.int64) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        start, length = (np.cumsum(size) - size)[which], size[which]
+            ids = self._learn([data[a:b].decode() for a, b in zip(parts.start[one].tolist(), parts.end[one].tolist())])
+            self._keep(at[new], distinct[new], ids)
+            at = np.searchsorted(self.keys, distinct)
+        start, length = self.start[at][which], self.size[at][which]
         end = np.cumsum(length)
         total = int(end[-1]) if len(end) else 0
-        text_ids = flat[np.repeat(start - end + length, length) + np.arange(total)]
+        text_ids = self.ids[np.repeat(start - end + length, length) + np.arange(total)]
         return np.split(text_ids, np.concatenate(([0], end))[parts.first[1:-1]])
 
+    def _forget(self) -> None:
+        """Start with no part but one that no hash stands for in practice."""
+        self.keys, self.ids, self.used = np.zeros(1, np.uint64), np.zeros(1 << 16, np.uint32), 0
+        self.start, self.size = np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _keep(self, at: np.ndarray, keys: np.ndarray, ids: list[bytes]) -> None:
+        """Add parts at their places among the sorted keys, and their ids behind those kept so far."""
+        size = np.array([len(x) for x in ids], np.int64) // 4
+        more, first = np.frombuffer(b"".join(ids), np.uint32), self.used
+        self.used += len(more)
+        if self.used > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids) // 2, len(more)), np.uint32)))
+        self.ids[first:self.used] = more
+        self.keys = np.insert(self.keys, at, keys)
+        self.start = np.insert(self.start, at, first + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+
     def _learn(self, parts: list[str]) -> list[bytes]:
         """Encode parts not seen before, all their single words in one call."""
         ids: dict[str, bytes] = {}
