@@ -18,9 +18,16 @@ WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
               + "\u2028\u2029\u202f\u205f\u3000")
 # The same set as a regular-expression class.
 WS_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-# An integer: optional sign and ASCII digits, surrounding whitespace allowed.
-# At most 18 significant digits, so that every accepted value fits a BIGINT.
-INTEGER_BODY = r"[+-]?0*[0-9]{1,18}"
+
+def _digits_up_to(limit: str) -> str:
+    """Pattern of the numbers with as many digits as ``limit`` that don't exceed it."""
+    lower = [f"{limit[:k]}[0-{int(d) - 1}][0-9]{{{len(limit) - k - 1}}}" for k, d in enumerate(limit) if d != "0"]
+    return "|".join([*lower, limit])
+
+
+# An integer that fits a BIGINT: optional sign and ASCII digits, surrounding whitespace allowed.
+INTEGER_BODY = (rf"(?:[+-]?0*(?:[0-9]{{1,18}}|{_digits_up_to(str(2**63 - 1))})"
+                rf"|-0*{2**63})")
 INTEGER_FIELD = WS_CLASS + "*" + INTEGER_BODY + WS_CLASS + "*"
 
 

@@ -61,7 +61,7 @@ def event_lag_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
                      F.col("__q")[1].alias("lag_p90"), F.col("__q")[2].alias("lag_p99")))
 
 
-def distinct_products_store_day_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_products_store_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and day: rows, and approximately how many distinct products sold.
 
     Repeated rows (same ``seq``) count once.
@@ -69,4 +69,4 @@ def distinct_products_store_day_approx(spark: SparkSession, data_dir: str, rsd:
     s = shop_sales(spark, data_dir).dropDuplicates(["seq"])
     return (s.groupBy("store_id", utc_day("publish_ts").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_rows"),
-                  F.approx_count_distinct("product_id", rsd).alias("n_products")))
+                  F.hll_sketch_estimate(F.hll_sketch_agg("product_id", 14)).alias("n_products")))

@@ -182,14 +182,14 @@ def battle_time_quantiles_approx(spark: SparkSession, data_dir: str,
              .select("game_id", "n_battles", F.col("__q")[0].alias("bt_p50"), F.col("__q")[1].alias("bt_p95")))
 
 
-def distinct_players_team_day_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_players_team_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and day: appearances, and approximately how many players fought for it.
 
     Repeated battle rows (same ``seq``) count once. The distinct count is a
-    HyperLogLog++ sketch with 1% relative standard deviation.
+    HyperLogLog sketch with 2^14 registers, exact for small groups.
     """
     b = game_battles(spark, data_dir).dropDuplicates(["seq"])
     a = appearances(b)
     return (a.groupBy("team_id", utc_day("publish_ts").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_appearances"),
-                  F.approx_count_distinct("player_id", rsd).alias("n_players")))
+                  F.hll_sketch_estimate(F.hll_sketch_agg("player_id", 14)).alias("n_players")))
