@@ -5,7 +5,8 @@
 
 (``panecraft.zip`` is the zipped package, shipped to the executors.) The job
 reads the tables in the data folder and its result is written as Parquet to
-the output folder (overwritten).
+the output folder, which must not exist yet. Feed jobs take ``--run-dir``: run
+again with the same folder, they go on from where they were stopped.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, e.g. store_profit_tumbling")
     parser.add_argument("data_dir", help="folder holding the input tables")
     parser.add_argument("output", help="folder for the result (Parquet)")
+    parser.add_argument("--run-dir", help="folder for a feed job's progress")
     args = parser.parse_args(argv)
+    extra = {"run_dir": args.run_dir} if args.run_dir else {}
     spark = build_session(app_name=f"panecraft-{args.job}")
-    find_job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    find_job(args.job)(spark, args.data_dir, **extra).write.parquet(args.output)
     spark.stop()
 
 

@@ -27,6 +27,15 @@ def utc_minute(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(us / (60 * MICROS)) * (60 * MICROS))
 
 
+def utc_text(ts: Column | str) -> Column:
+    """UTC date and time to the microsecond, as in ``2026-01-31 09:05:00.000250``."""
+    us = F.pmod(F.unix_micros(col_of(ts)), F.lit(86400 * MICROS))
+    hours, minutes, seconds = [F.floor(us / (n * MICROS)) for n in (3600, 60, 1)]
+    text = F.format_string("%s %02d:%02d:%02d.%06d", utc_day(ts).cast("string"), hours,
+                           minutes % 60, seconds % 60, us % MICROS)
+    return F.when(col_of(ts).isNotNull(), text)
+
+
 def whole_seconds(ts: Column | str) -> Column:
     """Seconds since the epoch, truncated toward minus infinity."""
     return F.floor(F.unix_micros(col_of(ts)) / MICROS).cast("long")

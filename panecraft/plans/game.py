@@ -142,10 +142,10 @@ def merge_running_wins(spark: SparkSession, panes: DataFrame, folder: str) -> Ke
     return table
 
 
-def running_wins_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_wins_latest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The latest running win count per player or team and window, kept by upsert."""
     panes = running_win_panes(game_battles(spark, data_dir))
-    table = merge_running_wins(spark, panes, new_run_dir(spark, "running_wins_latest"))
+    table = merge_running_wins(spark, panes, run_dir or new_run_dir(spark, "running_wins_latest"))
     return table.read()
 
 

@@ -8,13 +8,15 @@ clock; product sessions end after 3 s without a sale of that product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.sales import has_numbers, in_cities, profit
+from ..functions.timecols import MICROS
 from ..operators import panes as P
 from ..operators.sessions import session_aggregate
 from ..operators.windows import windowed_aggregate
+from ..session import join_path, new_run_dir
 from ..sources.tables import shop_sales
 
 # Window and trigger settings of the store and product jobs.
@@ -51,6 +53,38 @@ def product_sessions(valid: DataFrame, gap_s: float = PRODUCT_SESSION_GAP_S) ->
                       F.col("n_rows").cast("long"), F.col("profit").cast("long"))
 
 
+def product_and_store_totals(valid: DataFrame) -> DataFrame:
+    """Profit per product session and per store window, from one pass over the sales.
+
+    Each sale counts once for its product and once for its store. Both are
+    summed by time bucket: a session gap wide for products, a window wide for
+    stores. A store's bucket is its window; a product's buckets join into
+    sessions while the next sale comes less than a gap later.
+    """
+    gap_us, size_us = PRODUCT_SESSION_GAP_S * MICROS, STORE_WINDOW_S * MICROS
+    us = F.unix_micros("publish_ts")
+
+    def entry(label, key, width_us):
+        return F.struct(F.lit(label).alias("label"), F.col(key).alias("key"),
+                        F.floor(us / width_us).cast("long").alias("bucket"))
+
+    sales = valid.where(F.col("publish_ts").isNotNull()).select(us.alias("us"), "profit", F.inline(F.array(
+        entry(PRODUCT_LABEL, "product_id", gap_us), entry(STORE_LABEL, "store_id", size_us))))
+    buckets = sales.groupBy("label", "key", "bucket").agg(
+        F.min("us").alias("lo"), F.max("us").alias("hi"), F.sum("profit").alias("profit"))
+    in_order = Window.partitionBy("label", "key").orderBy("bucket")
+    before = F.lag("hi").over(in_order)
+    is_store = F.col("label") == STORE_LABEL
+    opens = is_store | before.isNull() | (F.col("lo") - before >= gap_us)
+    spans = buckets.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(in_order))
+    totals = spans.groupBy("label", "key", "span").agg(
+        F.min("bucket").alias("bucket"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("profit").alias("profit"))
+    start = F.when(is_store, F.col("bucket") * size_us).otherwise(F.col("lo"))
+    end = F.when(is_store, (F.col("bucket") + 1) * size_us).otherwise(F.col("hi") + gap_us)
+    return totals.select("key", "label", F.timestamp_micros(start).alias("window_start"),
+                         F.timestamp_micros(end).alias("window_end"), F.col("profit").cast("long").alias("profit"))
+
+
 def label_union(products: DataFrame, stores: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Union product and store rows under one ``key`` with a ``label``; no de-duplication."""
     extra = extra or []
@@ -101,12 +135,13 @@ def product_profit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_and_store_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product session profit unioned with store 20-second profit, labelled by kind.
+    """Product session profit and store 20-second profit, labelled by kind, in one results table.
 
-    Both branches read one projected scan of the valid sales.
+    The table is written below ``spark.checkpoint.dir`` and returned as read from there.
     """
-    valid = valid_sales(shop_sales(spark, data_dir))
-    return label_union(product_sessions(valid), store_window_profit(valid), ["profit"])
+    results = join_path(new_run_dir(spark, "product_and_store_profit"), "results")
+    product_and_store_totals(valid_sales(shop_sales(spark, data_dir))).write.parquet(results)
+    return spark.read.parquet(results)
 
 
 def store_pane_once_after_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.encoding import tuple_message
+from ..functions.timecols import utc_text
 from ..operators.sessions import session_window_column, strict_session_end
 from ..operators.windows import windowed_aggregate
 from ..plans.feed_jobs import battle_parser, profit_sales_parser
@@ -179,7 +180,7 @@ def start_player_team_wins(spark: SparkSession, source: str, run_dir: str,
     panes = panes.withColumn("emitted_at", F.current_timestamp())
     key_text = F.concat(F.col("scope"), F.lit(" ,"), F.coalesce("id", F.lit("None")), F.lit(","),
                         F.coalesce("name", F.lit("None")))
-    emit = _emit_to(run_dir, [key_text, F.col("wins"), F.date_format("emitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")],
+    emit = _emit_to(run_dir, [key_text, F.col("wins"), utc_text("emitted_at")],
                     ["scope", "id", "name", "window_start", "pane_index"])
     return [landing, _start(panes, run_dir, emit, trigger)]
 

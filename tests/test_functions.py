@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 from panecraft.functions.encoding import tuple_message
 from panecraft.functions.scoring import battle_points
 from panecraft.functions.text import decode_line, is_integer_text, split_fields, to_long
+from panecraft.functions.timecols import utc_text
 
 
 def test_decode_and_strip(spark):
@@ -56,3 +57,14 @@ def test_tuple_message_matches_python(spark):
     df = spark.createDataFrame([(k, -5, 7.0) for k in keys], schema)
     got = [bytes(r[0]) for r in df.select(tuple_message("k", "v", "m")).collect()]
     assert got == [str((k, -5, 7.0)).encode("utf-8") for k in keys]
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark.range(1).select(utc_text(F.timestamp_micros(F.lit(1_769_850_300_000_250))), utc_text(
+            F.lit(None).cast("timestamp"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == ("2026-01-31 09:05:00.000250", None)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panecraft.plans import feeds
+from panecraft.plans import feed_jobs, feeds
 from panecraft.plans.feed_jobs import profit_sales_parser
 from panecraft.plans.feeds import SALES_ROW_COLS
 from panecraft.plans.game import merge_running_wins, running_win_panes
@@ -71,7 +71,6 @@ def test_dedupe_restart_keeps_each_id_once(spark):
 def test_landing_restart_and_quarantine_law(spark):
     folder, files, pdf = _split_feed("shop_feed", parts=3)
     run = tempfile.mkdtemp()
-    parse = profit_sales_parser()
     for path, part in files[:2]:
         _write(part, path)
     finish(start_landing(spark, folder, run, feeds.parsed_sales_messages, SALES_ROW_COLS, max_files_per_trigger=1), 300)
@@ -82,7 +81,19 @@ def test_landing_restart_and_quarantine_law(spark):
     batch = feeds.parsed_sales_messages(spark.read.parquet(folder))
     assert _same(valid, feeds.valid_rows(batch, SALES_ROW_COLS))
     assert _same(rejects, feeds.rejected_rows(batch))
-    assert parse is not None
+
+
+def test_feed_jobs_resume_in_their_run_folder(spark):
+    folder, files, _ = _split_feed("shop_feed")
+    tables = tempfile.mkdtemp()
+    feed = os.path.join(tables, "shop_feed.parquet")
+    os.mkdir(feed)
+    runs = {job: tempfile.mkdtemp() for job in (feed_jobs.relay_feed, feed_jobs.product_store_profit_feed)}
+    for path, part in files:
+        _write(part, os.path.join(feed, os.path.basename(path)))
+        got = {job: job(spark, tables, run) for job, run in runs.items()}
+    for job, resumed in got.items():
+        assert _same(resumed, job(spark, tables))
 
 
 def test_landing_fail_fast(spark):
