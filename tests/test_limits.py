@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panecraft.functions.text import INTEGER_FIELD
+from panecraft.plans import event_time
 from panecraft.schemas import MESSAGE_SCHEMA
 from panecraft.streaming.relay import start_dedupe, start_relay
 from panecraft.streaming.runner import finish
@@ -43,3 +44,15 @@ def test_small_distinct_counts_are_exact(spark):
     rows = spark.range(20_000 * 19).select((F.col("id") % 20_000).alias("k"), F.col("id").cast("string").alias("v"))
     counts = rows.groupBy("k").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", 14)).alias("n"))
     assert counts.where("n <> 19").count() == 0
+
+
+def test_impossible_till_clocks_are_set_aside(spark):
+    # made up for the test: tills that write seconds, milliseconds, microseconds and nothing
+    clocks = [1_767_225_600, 1_767_225_600_000, 1_767_225_600_000_000, None]
+    sales = spark.createDataFrame(list(enumerate(clocks)), "seq long, unix_timestamp long").selectExpr(
+        "*", "timestamp_seconds(1767225600 + seq) AS publish_ts", "'S' AS store_id", "'Mumbai' AS store_location",
+        "'P' AS product_id", "1L AS pieces_sold", "1L AS buy_rate", "3L AS sell_price")
+    kept = event_time.store_event_time_profit(event_time.event_time_sales(sales)).collect()
+    assert [(r.n_rows, r.profit) for r in kept] == [(1, 2)]
+    aside = event_time.impossible_clocks(sales).orderBy("seq").collect()
+    assert [(r.seq, r.reason) for r in aside] == [(1, "impossible_clock"), (2, "impossible_clock")]
