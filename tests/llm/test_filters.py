@@ -95,6 +95,17 @@ def test_changed_numbers_and_names_are_still_found(spark, documents):
     assert find_benchmark_items(documents([]), items).count() == 0
 
 
+def test_worksheets_that_repeat_an_item_are_found(spark, documents):
+    item = "if the farmer Karl has 12 apples and sells 5 of them to Karl again then what number of them is left at noon"
+
+    def sheet(*values):
+        return " ".join(item.replace("12", a).replace("5", b).replace("Karl", name) + " ?" for a, b, name in values)
+    rows = [(1, sheet(("40", "9", "Berta"), ("31", "8", "Otto"), ("77", "6", "Emil"), ("58", "3", "Frieda"))),
+            (2, sheet(("12", "5", "Karl"), ("31", "8", "Otto"), ("77", "6", "Emil"), ("58", "3", "Frieda")))]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {(f.doc_id, f.item_id) for f in find_benchmark_items(documents(rows), items).collect()} == {(1, 7), (2, 7)}
+
+
 def test_licence_notices(documents):
     rows = [(1, "Some text.\nreleased under the MIT license\nmore"), (2, "the license of the driver was released"), (3, None),
             (4, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
