@@ -1,7 +1,8 @@
 """Find benchmark items inside documents, also with their numbers, units and names changed.
 
 Texts are reduced to templates: numbers, units after them, and capitalised
-words inside a sentence become typed placeholders; case and punctuation go.
+words become typed placeholders; case and punctuation go. A capitalised word
+that opens a sentence may be a name or not, so texts are read both ways.
 Runs of eight template words are hashed and joined. Where they match, each
 value in the item must stand for one and the same value in the document, or in
 one copy of the item there: a worksheet repeats a question with other values.
@@ -65,20 +66,21 @@ def _windows(words: Column) -> Column:
 
 
 def _both_windows(plain: Column) -> Column:
-    """For every place in a text, the hashes of its window."""
-    return F.transform(_windows(_words(_template(plain))), lambda a: F.array(a))
+    """For every place in a text, the hashes of its window with sentence openers as words and as names."""
+    return F.zip_with(_windows(_words(_template(plain))), _windows(_words(_template(plain, openers=True))),
+                      lambda a, b: F.array_distinct(F.array(a, b)))
 
 
 def _readings(items: DataFrame) -> DataFrame:
-    """Each item's words ``v`` and template words ``t``, as ``reading`` 0."""
+    """Each item's words ``v`` and template words ``t``: as ``reading`` 0, and with sentence openers as names as 1."""
     plain = F.col("plain")
-    both = F.array(*(F.struct(F.lit(k).alias("reading"), _words(_template(plain, openers=k == 1)).alias("t")) for k in (0,)))
+    both = F.array(*(F.struct(F.lit(k).alias("reading"), _words(_template(plain, openers=k == 1)).alias("t")) for k in (0, 1)))
     return items.select("item_id", _words(plain).alias("v"), F.explode(both).alias("both")).select("item_id", "v", "both.*")
 
 
 def _values(docs: DataFrame) -> DataFrame:
     """Each placeholder of each text: ``doc_id``, its word position ``at`` and the value it replaced as ``found``."""
-    both = docs.select("doc_id", F.arrays_zip(_words(_template(F.col("plain"))).alias("t"), _words(F.col("plain")).alias("v"))
+    both = docs.select("doc_id", F.arrays_zip(_words(_template(F.col("plain"), openers=True)).alias("t"), _words(F.col("plain")).alias("v"))
                        .alias("pairs"))
     return both.select("doc_id", F.posexplode("pairs").alias("at", "pair")).where(
         F.col("pair.t").isin(PLACEHOLDERS)).select("doc_id", "at", F.lower("pair.v").alias("found"))

@@ -106,6 +106,13 @@ def test_worksheets_that_repeat_an_item_are_found(spark, documents):
     assert {(f.doc_id, f.item_id) for f in find_benchmark_items(documents(rows), items).collect()} == {(1, 7), (2, 7)}
 
 
+def test_names_that_open_sentences_may_change(spark, documents):
+    item = "Tom has 5 red apples. Tom gives 2 apples to Ann. Tom buys 7 more apples. How many apples has Tom now?"
+    rows = [(1, item.replace("Tom", "Ben")), (2, item.lower()), (3, "ALL OF THIS IS WRITTEN IN CAPITALS AND SAYS NOTHING")]
+    items = spark.createDataFrame([(7, item), (8, "WHAT IS THE NAME OF THE LONGEST RIVER HERE")], "item_id long, text string")
+    assert {(f.doc_id, f.item_id) for f in find_benchmark_items(documents(rows), items).collect()} == {(1, 7), (2, 7)}
+
+
 def test_licence_notices(documents):
     rows = [(1, "Some text.\nreleased under the MIT license\nmore"), (2, "the license of the driver was released"), (3, None),
             (4, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
