@@ -1,8 +1,9 @@
 """Find licence notices in texts by the Dice coefficient over word bigrams.
 
-Every line and every paragraph (lines without an empty one between them) is
-compared with the licence templates, without case and punctuation. A template
-is compared only with stretches whose number of bigrams allows the threshold.
+Notices and complete licence texts are compared, without case and punctuation,
+with every line, every paragraph (lines without an empty one between them) and
+every run of words about as long as the template, wherever it begins. Of
+licences that claim the same stretch of a text, the best match is kept.
 """
 
 from __future__ import annotations
@@ -26,14 +27,27 @@ _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+#: Lengths of the compared runs of words, as shares of the template's.
+LENGTHS = (0.8, 1.0, 1.25)
+
+
 @lru_cache(maxsize=1)
-def templates() -> tuple[list[str], list[np.ndarray]]:
-    """Licence ids and each template's distinct bigrams."""
+def templates() -> tuple[list[str], list[np.ndarray], list[int]]:
+    """Licence ids, each template's distinct bigrams, and how many it has with repeats."""
     lines = (files("panecraft.llm") / "licence_texts.txt").read_text("utf-8").splitlines()
     names, texts = zip(*(line.split(": ", 1) for line in lines if line))
     words = hash_words([t.encode() for t in texts], is_space=_BETWEEN)
     pairs, at = windows(words, 2)
-    return list(names), [np.unique(pairs[words.doc[at] == k]) for k in range(len(texts))]
+    own = [pairs[words.doc[at] == k] for k in range(len(texts))]
+    return list(names), [np.unique(p) for p in own], [len(p) for p in own]
+
+
+@lru_cache(maxsize=1)
+def _members() -> tuple[np.ndarray, np.ndarray]:
+    """Every template bigram in order, and for each which templates have it."""
+    wanted = templates()[1]
+    every = np.unique(np.concatenate(wanted))
+    return every, np.stack([np.isin(every, t) for t in wanted], axis=1)
 
 
 def _stretches(words: Words) -> Iterator[np.ndarray]:
@@ -50,32 +64,79 @@ def _stretches(words: Words) -> Iterator[np.ndarray]:
         yield numbers[words.start] + words.doc.astype(np.int64) * (len(breaks) + 1)
 
 
+def _earlier(pairs: np.ndarray) -> np.ndarray:
+    """Where each bigram last stood before, or -1."""
+    order = np.argsort(pairs, kind="stable")
+    same = pairs[order[1:]] == pairs[order[:-1]]
+    earlier = np.full(len(pairs), -1)
+    earlier[order[1:][same]] = order[:-1][same]
+    return earlier
+
+
+def _in_runs(which: np.ndarray, earlier: np.ndarray, width: int) -> np.ndarray:
+    """Distinct bigrams among ``which`` in the run of ``width`` bigrams from each place."""
+    n, at = len(which), np.flatnonzero(which)
+    begin = np.maximum(np.maximum(earlier[at], at - width) + 1, 0)
+    return np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(at + 1, minlength=n + 1))[:n - width + 1]
+
+
+def _matches(pairs: np.ndarray, owners: list[tuple[np.ndarray, np.ndarray]], options: list[int], threshold: float) -> list[tuple[int, float]]:
+    """Template and coefficient of the best match of each stretch of one text."""
+    _, wanted, lengths = templates()
+    n, earlier = len(pairs), _earlier(pairs)
+    everything = np.ones(n, bool)
+    parts = []
+    for own, inside in owners:
+        starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+        ends = np.append(starts[1:], n)
+        parts.append((starts, ends, inside & (earlier < np.repeat(starts, ends - starts))))
+    rows = []
+    for k in options:
+        member, size = np.isin(pairs, wanted[k]), len(wanted[k])
+        tried = [(starts, ends, np.add.reduceat((new & member).astype(np.int64), starts), np.add.reduceat(new.astype(np.int64), starts))
+                 for starts, ends, new in parts]
+        for width in sorted({min(n, round(lengths[k] * share)) for share in LENGTHS}):
+            starts = np.arange(n - width + 1)
+            tried.append((starts, starts + width, _in_runs(member, earlier, width), _in_runs(everything, earlier, width)))
+        for starts, ends, common, total in tried:
+            dice = 2 * common / (total + size)
+            good = dice >= threshold
+            rows.append(np.stack([common[good] * dice[good], dice[good], starts[good], ends[good], np.full(good.sum(), k)]))
+    left, best = np.concatenate(rows, axis=1), []
+    while left.shape[1]:
+        _, dice, start, end, k = left[:, np.argmax(left[0])]
+        best.append((int(k), float(dice)))
+        shared = np.minimum(left[3], end) - np.maximum(left[2], start)
+        left = left[:, 2 * shared <= np.minimum(left[3] - left[2], end - start)]
+    return best
+
+
 def find_notices(texts: list[bytes | None], threshold: float = THRESHOLD) -> dict[tuple[int, str], float]:
     """Best coefficient of each licence in each text, where it reaches the threshold."""
-    names, wanted = templates()
-    every = np.unique(np.concatenate(wanted))
-    least = min(map(len, wanted))
+    names, wanted, _ = templates()
+    every, members = _members()
     words = hash_words(texts, is_space=_BETWEEN)
     pairs, at = windows(words, 2)
-    known = every[np.minimum(np.searchsorted(every, pairs), len(every) - 1)] == pairs
     best: dict[tuple[int, str], float] = {}
-    for stretch in _stretches(words):
-        inside = stretch[at] == stretch[at + 1]
-        own, held, hit = stretch[at][inside], pairs[inside], known[inside]
-        if not len(own):
-            continue
-        starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-        ends = np.append(starts[1:], len(own))
-        hits = np.add.reduceat(hit.astype(np.int64), starts)
-        for k in np.flatnonzero(2 * hits >= threshold * least).tolist():
-            some = np.unique(held[starts[k]:ends[k]])
-            doc = int(words.doc[at[inside][starts[k]]])
-            for name, template in zip(names, wanted):
-                if 2 * min(len(some), len(template)) < threshold * (len(some) + len(template)):
-                    continue
-                dice = 2 * len(np.intersect1d(some, template, assume_unique=True)) / (len(some) + len(template))
-                if dice >= threshold:
-                    best[doc, name] = max(dice, best.get((doc, name), 0))
+    if not len(pairs):
+        return best
+    doc = words.doc[at].astype(np.int64)
+    place = np.minimum(np.searchsorted(every, pairs), len(every) - 1)
+    known = every[place] == pairs
+    held = np.unique(doc[known] * len(every) + place[known])
+    if not len(held):
+        return best
+    # A text without enough of a template's bigrams cannot reach the threshold anywhere.
+    holder = held // len(every)
+    first = np.flatnonzero(np.concatenate(([True], holder[1:] != holder[:-1])))
+    hits = np.add.reduceat(members[held % len(every)], first, axis=0, dtype=np.int64)
+    possible = hits * (2 - threshold) >= threshold * np.array([len(t) for t in wanted]) - 1e-9
+    stretches = [(s[at], s[at] == s[at + 1]) for s in _stretches(words)]
+    for row in np.flatnonzero(possible.any(axis=1)).tolist():
+        d = int(holder[first[row]])
+        own = slice(*np.searchsorted(doc, [d, d + 1]))
+        for k, dice in _matches(pairs[own], [(s[own], i[own]) for s, i in stretches], np.flatnonzero(possible[row]).tolist(), threshold):
+            best[d, names[k]] = max(dice, best.get((d, names[k]), 0))
     return best
 
 

@@ -1,10 +1,11 @@
 """Near duplicates, repetition rules, decontamination and licences on small made-up texts."""
 
 import random
+from importlib.resources import files
 
 from panecraft.llm.components import connected_components
 from panecraft.llm.decontamination import find_benchmark_items, without_benchmark_items
-from panecraft.llm.licences import scan_licences
+from panecraft.llm.licences import find_notices, scan_licences
 from panecraft.llm.near_duplicates import near_duplicates, without_near_duplicates
 from panecraft.llm.repetition import longest_repeats, passing_rules, text_rules
 from panecraft.llm.wordhash import hash_words
@@ -117,6 +118,16 @@ def test_licence_notices(documents):
     rows = [(1, "Some text.\nreleased under the MIT license\nmore"), (2, "the license of the driver was released"), (3, None),
             (4, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
                 "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nint x;")]
-    assert {(f.doc_id, f.licence) for f in scan_licences(documents(rows)).collect()} >= {(1, "MIT"), (4, "GPL-3.0")}
+    assert {(f.doc_id, f.licence) for f in scan_licences(documents(rows)).collect()} == {(1, "MIT"), (4, "GPL-3.0")}
     assert {f.doc_id for f in scan_licences(documents(rows)).collect()} == {1, 4}
     assert scan_licences(documents([])).count() == 0
+
+
+def test_licences_are_found_inside_lines_and_told_apart():
+    lines = (files("panecraft.llm") / "licence_texts.txt").read_text("utf-8").splitlines()
+    named = [line.split(": ", 1) for line in lines]
+    around = "some words of no meaning at all " * 20
+    # The copyright line is made up for this test.
+    texts = ["Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0."] + [around + text + " " + around for _, text in named]
+    found = find_notices([t.encode() for t in texts])
+    assert sorted(found) == [(k, name) for k, name in enumerate(["Apache-2.0"] + [name for name, _ in named])]
