@@ -13,7 +13,9 @@
    pairs that are already connected.
 5. Links confirmed on full sets give the connected components.
 
-At similarity 0.75 a pair collides nowhere with a probability of two in a million.
+At similarity 0.75 a pair is missed with a probability of about three in a million,
+taking minima as independent: two that it collides nowhere, one that its minima
+agree too seldom for the comparison of full sets.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ COORDINATES, MINIMA = 48, 5
 #: Minima, and bits kept of each, for estimating a similarity from signatures alone.
 SKETCH_MINIMA, SKETCH_BITS = 960, 2
 SKETCH_LONGS = SKETCH_MINIMA * SKETCH_BITS // 64
-#: How far an estimate may lie below the threshold: over three standard deviations.
-MARGIN = 0.06
+#: How far an estimate may lie below the threshold: five standard deviations.
+MARGIN = 0.09
 _FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, SKETCH_MINIMA, dtype=np.int64) * 2 + 1).astype(np.uint32)
 
 

@@ -3,10 +3,12 @@
 import random
 from importlib.resources import files
 
+import numpy as np
+
 from panecraft.llm.components import connected_components
 from panecraft.llm.decontamination import find_benchmark_items, without_benchmark_items
 from panecraft.llm.licences import find_notices, scan_licences
-from panecraft.llm.near_duplicates import near_duplicates, without_near_duplicates
+from panecraft.llm.near_duplicates import SKETCH_LONGS, SKETCH_MINIMA, _likely, near_duplicates, without_near_duplicates
 from panecraft.llm.repetition import longest_repeats, passing_rules, text_rules
 from panecraft.llm.wordhash import hash_words
 
@@ -55,6 +57,20 @@ def test_near_duplicates_match_all_pairs(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_sketches_rule_out_hardly_any_pair_at_the_threshold(spark):
+    # Of a pair at 0.75, each minimum differs in 0, 1 or 2 bits with these chances.
+    chances = np.ones(1)
+    for _ in range(SKETCH_MINIMA):
+        chances = np.convolve(chances, [0.8125, 0.125, 0.0625])
+
+    def sketch(bits):
+        return [max(0, min(60, bits - 60 * k)) for k in range(SKETCH_LONGS)]
+    rows = [(n, [0] * SKETCH_LONGS, [(1 << b) - 1 for b in sketch(n)]) for n in range(200, 500)]
+    pairs = spark.createDataFrame(rows, "n int, x array<long>, y array<long>")
+    most = max(r.n for r in pairs.where(_likely("x", "y", 75)).collect())
+    assert chances[most + 1:].sum() < 2e-6
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(900, 901), (901, 900), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}
