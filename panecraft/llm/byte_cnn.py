@@ -25,8 +25,8 @@ from .workers import ship_package
 
 WIDTH, FILTERS, STRIDE = 8, 16, 2
 CHUNK, OVERLAP = 512, 32
-#: Labelled texts used for training at most, and chunks of each, spread evenly over the text.
-TRAINING_TEXTS, TRAINING_CHUNKS = 4000, 16
+#: Labelled texts used for training at most, each one whole.
+TRAINING_TEXTS = 3000
 EPOCHS = 8
 #: Texts that score below this are rejected.
 THRESHOLD = 0.3
@@ -87,11 +87,14 @@ class ByteCnn:
 
 
 def train(texts: list[bytes | None], labels: list[int], epochs: int = EPOCHS, seed: int = 1) -> ByteCnn:
-    """Fit the network by stochastic gradient descent with per-weight step sizes."""
+    """Fit the network by stochastic gradient descent with per-weight step sizes; without texts, every score is 0.5."""
     net, r = ByteCnn.new(seed), np.random.default_rng(seed)
+    if not texts:
+        net.out[:] = 0
+        return net
     chunks, text = chunks_of(texts)
     first = np.searchsorted(text, np.arange(len(texts) + 1))
-    rows = [np.unique(np.linspace(a, b - 1, min(b - a, TRAINING_CHUNKS)).astype(int)) for a, b in zip(first, first[1:])]
+    rows = [np.arange(a, b) for a, b in zip(first, first[1:])]
     y = np.array(labels, np.float32)
     square = [np.full_like(net.tables, 1e-6), np.full_like(net.bias, 1e-6), np.full_like(net.out, 1e-6), 1e-6]
     for epoch in range(epochs):
@@ -124,22 +127,8 @@ def train(texts: list[bytes | None], labels: list[int], epochs: int = EPOCHS, se
 
 def train_on(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_TEXTS) -> ByteCnn:
     """Train on the driver with at most ``rows`` labelled texts; labels set aside are never read."""
-    ship_package(docs.sparkSession)
-
-    def excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = CHUNK - OVERLAP
-        for batch in batches:
-            texts = []
-            for t in text_bytes(batch, "text"):
-                n = max(1, -(-(len(t or b"") - OVERLAP) // step))
-                if n > TRAINING_CHUNKS:
-                    t = b"".join(t[i * step:(i + 1) * step] for i in np.linspace(0, n - 1, TRAINING_CHUNKS).astype(int))
-                texts.append(t)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.binary()),
-                                   "label": batch.column("label")})
-
-    found = training_sample(docs, labels, label, rows).mapInArrow(excerpt, "doc_id long, text binary, label int").toArrow()
-    found = found.sort_by([("doc_id", "ascending")])
+    found = training_sample(docs, labels, label, rows).withColumn("text", F.col("text").cast("binary"))
+    found = found.toArrow().sort_by([("doc_id", "ascending")])
     return train(found.column("text").to_pylist(), found.column("label").to_pylist())
 
 

@@ -22,6 +22,8 @@ WINDOW = 8
 MIN_SHARE, MIN_CONSISTENT = 0.25, 0.5
 #: Where sentence openers count as names, windows need so many words of their own: headlines and capitals would all look alike.
 MIN_LITERAL = 3
+#: An item shorter than a window is one window of its own length, taken literally; with fewer words than this it says too little.
+MIN_WORDS = 4
 #: Item windows or ids of matching documents sent to every executor at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 UNITS = ("km|cm|mm|kg|mg|ml|km/h|mph|miles|mile|feet|ft|inches|inch|metres|meters|metre|meter|litres|liters|litre|liter|"
@@ -55,12 +57,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SEPARATOR), "")
 
 
-def _windows(words: Column) -> Column:
-    """Hash of every run of WINDOW words; none for shorter texts."""
+def _windows(words: Column, size: int = WINDOW) -> Column:
+    """Hash of every run of ``size`` words; none for shorter texts."""
     def hashes(w: Column) -> Column:
-        places = F.when(F.size(w) >= WINDOW, F.sequence(F.lit(1), F.size(w) - (WINDOW - 1))).otherwise(
+        places = F.when(F.size(w) >= size, F.sequence(F.lit(1), F.size(w) - (size - 1))).otherwise(
             F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+        return F.transform(places, lambda i: F.xxhash64(F.slice(w, i, size)))
     # The words are bound once; naming them inside the inner function would split the text for every window.
     return F.transform(F.array(words), hashes)[0]
 
@@ -86,13 +88,29 @@ def _values(docs: DataFrame) -> DataFrame:
         F.col("pair.t").isin(PLACEHOLDERS)).select("doc_id", "at", F.lower("pair.v").alias("found"))
 
 
+def _short_items(rows: DataFrame, asked: DataFrame) -> DataFrame | None:
+    """Documents that hold an item of fewer than WINDOW words literally; None if there is no such item."""
+    short = cut_lineage(asked.select("item_id", _words(F.lower("plain")).alias("w"))
+                        .where(F.size("w").between(MIN_WORDS, WINDOW - 1))
+                        .select("item_id", F.size("w").alias("size"), F.xxhash64("w").alias("hash")))
+    sizes = sorted(r["size"] for r in short.select("size").distinct().collect())
+    if not sizes:
+        return None
+    words = F.array(_words(F.lower(_plain(F.col("raw")))))
+    runs = F.transform(words, lambda w: F.array_distinct(F.concat(*(_windows(w, size) for size in sizes))))[0]
+    few = short.count() <= BROADCAST_ROWS
+    return (rows.select("doc_id", F.explode(runs).alias("hash")).join(F.broadcast(short) if few else short, "hash")
+            .select("doc_id", "item_id", F.lit(1).cast("long").alias("matched"), F.lit(1).cast("long").alias("item_windows")).distinct())
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     Returns ``doc_id``, ``item_id``, ``matched`` and ``item_windows``: how many
-    of the item's windows the document has, and all it has. Items under eight
-    words, missing and empty texts match nothing; rows without an id are left
+    of the item's windows the document has, and all it has. Items of
+    four to seven words count as one window and must stand in the text as they are;
+    shorter ones, missing and empty texts match nothing. Rows without an id are left
     out; repeated rows count once. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("raw")).where(
@@ -146,8 +164,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
               .groupBy(*pair, "scope", "value").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
               .groupBy(*pair, "scope").agg((F.sum("most") / F.sum("n")).alias("steady")))
     found = enough.join(steady, [*pair, "scope"], "left").where(F.coalesce("steady", F.lit(1.0)) >= MIN_CONSISTENT)
-    return (matched.join(found, pair, "left_semi").groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("matched", "item_windows")).alias("best")).select("doc_id", "item_id", "best.*"))
+    found = (matched.join(found, pair, "left_semi").groupBy("doc_id", "item_id")
+             .agg(F.max(F.struct("matched", "item_windows")).alias("best")).select("doc_id", "item_id", "best.*"))
+    short = _short_items(rows, asked)
+    return found if short is None else found.union(short)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ licences that claim the same stretch of a text, the best match is kept.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from importlib.resources import files
@@ -27,6 +28,10 @@ _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+#: Typographic quotes, dashes and spaces in UTF-8; they separate words like their ASCII forms.
+_TYPOGRAPHIC = re.compile(rb"\xe2\x80[\x80-\xbf]|\xc2[\xa0\xab\xbb]")
+#: Places of a text under which accepted stretches are looked up.
+CELL = 64
 #: Lengths of the compared runs of words, as shares of the template's.
 LENGTHS = (0.8, 1.0, 1.25)
 
@@ -102,12 +107,15 @@ def _matches(pairs: np.ndarray, owners: list[tuple[np.ndarray, np.ndarray]], opt
             dice = 2 * common / (total + size)
             good = dice >= threshold
             rows.append(np.stack([common[good] * dice[good], dice[good], starts[good], ends[good], np.full(good.sum(), k)]))
-    left, best = np.concatenate(rows, axis=1), []
-    while left.shape[1]:
-        _, dice, start, end, k = left[:, np.argmax(left[0])]
-        best.append((int(k), float(dice)))
-        shared = np.minimum(left[3], end) - np.maximum(left[2], start)
-        left = left[:, 2 * shared <= np.minimum(left[3] - left[2], end - start)]
+    found, best = np.concatenate(rows, axis=1), []
+    taken: dict[int, list[tuple[float, float]]] = {}
+    for _, dice, start, end, k in found[:, np.argsort(-found[0], kind="stable")].T.tolist():
+        cells = range(int(start) // CELL, int(end - 1) // CELL + 1)
+        # A match counts unless it shares more than half of either stretch with a better one.
+        if all(2 * (min(e, end) - max(s, start)) <= min(e - s, end - start) for c in cells for s, e in taken.get(c, ())):
+            best.append((int(k), dice))
+            for c in cells:
+                taken.setdefault(c, []).append((start, end))
     return best
 
 
@@ -115,7 +123,7 @@ def find_notices(texts: list[bytes | None], threshold: float = THRESHOLD) -> dic
     """Best coefficient of each licence in each text, where it reaches the threshold."""
     names, wanted, _ = templates()
     every, members = _members()
-    words = hash_words(texts, is_space=_BETWEEN)
+    words = hash_words([_TYPOGRAPHIC.sub(b" ", t or b"") for t in texts], is_space=_BETWEEN)
     pairs, at = windows(words, 2)
     best: dict[tuple[int, str], float] = {}
     if not len(pairs):

@@ -42,15 +42,17 @@ _BYTE_LETTERS = dict(enumerate(_byte_letters()))
 
 
 class TextEncoder:
-    """Encodes texts with the vocabulary in a ``tokenizers`` JSON file, without special tokens."""
+    """Encodes texts with the vocabulary in a ``tokenizers`` JSON file, without adding special tokens."""
 
     def __init__(self, path: str):
         self.full = Tokenizer.from_file(path)
-        self.full.encode_special_tokens = True
         # The merging step alone, for parts that are a single word already.
         self.merge = Tokenizer(self.full.model)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        added = [re.escape(t["content"]) for t in spec.get("added_tokens") or ()]
+        # Such a token is one id wherever it stands, across words too.
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
         split = spec.get("pre_tokenizer") or {}
         self.spaced = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
         self.lower = (spec["model"].get("end_of_word_suffix") == "</w>"
@@ -65,7 +67,7 @@ class TextEncoder:
         size = 0
         for text in texts:
             text = text or ""
-            if not (self.spaced or self.lower) or _MIXED_SPACES.search(text):
+            if not (self.spaced or self.lower) or _MIXED_SPACES.search(text) or self.added.search(text):
                 out += self._group(group)
                 group, size = [], 0
                 out.append(np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32))

@@ -70,17 +70,21 @@ class WordModel:
         """Probability of label 1 for each whole text."""
         if not texts:
             return np.zeros(0)
+        if not len(self.words):
+            return np.full(len(texts), 1 / (1 + np.exp(-self.bias)))
         found = hash_words(texts, is_space=_NO_LETTER)
         at = np.searchsorted(self.words, found.hash)
-        hit = np.flatnonzero(self.words[np.minimum(at, len(self.words) - 1)] == found.hash) if len(self.words) else at[:0]
+        hit = np.flatnonzero(self.words[np.minimum(at, len(self.words) - 1)] == found.hash)
         once = np.unique(found.doc[hit].astype(np.int64) * len(self.words) + at[hit])
-        total = np.bincount(once // max(len(self.words), 1), self.weights[once % max(len(self.words), 1)], len(texts))
+        total = np.bincount(once // len(self.words), self.weights[once % len(self.words)], len(texts))
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
 def train(texts: list[np.ndarray], labels: list[int], swap_penalty: float = SWAP_PENALTY, rounds: int = 400,
           min_texts: int = MIN_TEXTS) -> WordModel:
-    """Fit the model to each text's distinct word hashes by accelerated proximal gradient steps."""
+    """Fit the model to each text's distinct word hashes by accelerated proximal gradient steps; without texts, every score is 0.5."""
+    if not texts:
+        return WordModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     every, counts = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_counts=True)
     terms = np.array(sorted(_SWAPS), np.uint64)
     words = np.union1d(every[counts >= min_texts], terms)

@@ -130,6 +130,12 @@ def test_names_that_open_sentences_may_change(spark, documents):
     assert {(f.doc_id, f.item_id) for f in find_benchmark_items(documents(rows), items).collect()} == {(1, 7), (2, 7)}
 
 
+def test_short_items_are_found_as_they_are(spark, documents):
+    rows = [(1, "Quiz. What is the capital of France? Paris."), (2, "what is the CAPITAL, of France"), (3, "the capital of France is what it is"), (4, "Yes")]
+    items = spark.createDataFrame([(7, "What is the capital of France?"), (8, "Yes")], "item_id long, text string")
+    assert {(f.doc_id, f.item_id) for f in find_benchmark_items(documents(rows), items).collect()} == {(1, 7), (2, 7)}
+
+
 def test_licence_notices(documents):
     rows = [(1, "Some text.\nreleased under the MIT license\nmore"), (2, "the license of the driver was released"), (3, None),
             (4, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
@@ -147,3 +153,8 @@ def test_licences_are_found_inside_lines_and_told_apart():
     texts = ["Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0."] + [around + text + " " + around for _, text in named]
     found = find_notices([t.encode() for t in texts])
     assert sorted(found) == [(k, name) for k, name in enumerate(["Apache-2.0"] + [name for name, _ in named])]
+
+
+def test_licences_in_typographic_quotes_and_many_headers():
+    texts = ["Released under the \u201cMIT License\u201d.", "Licensed under the Apache License, Version 2.0.\n" * 4000]
+    assert sorted(find_notices([t.encode() for t in texts])) == [(0, "MIT"), (1, "Apache-2.0")]

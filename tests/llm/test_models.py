@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from panecraft.llm import language_model as lm
 from panecraft.llm.archives import ZipPackage, read_archives, write_archives
-from panecraft.llm.byte_cnn import CHUNK, chunks_of, score_texts, train
+from panecraft.llm.byte_cnn import CHUNK, chunks_of, score_texts, train, train_on
 from panecraft.llm.toxicity import distinct_words
 from panecraft.llm.toxicity import score_texts as score_toxicity
 from panecraft.llm.toxicity import train as train_words
+from panecraft.llm.toxicity import train_on as train_words_on
 
 WORDS = ["river", "stone", "window", "paper", "garden", "music", "summer", "letter", "bridge", "market"]
 
@@ -41,6 +42,24 @@ def test_network_separates_held_out_texts(documents):
     assert got[0].score == got[1].score and all(0 <= g.score <= 1 for g in got)
 
 
+def test_one_bad_passage_in_a_long_text_is_learnt():
+    r = random.Random(2)
+    texts = []
+    for k in range(240):
+        words = r.choices(WORDS, k=3000)
+        if k % 2:
+            words[r.randrange(3000)] = "$$$$$$$$$$$$"
+        texts.append((" ".join(words).encode(), 1 - k % 2))
+    net = train(*map(list, zip(*texts[:160])))
+    assert np.mean([(p >= 0.5) == y for p, (_, y) in zip(net.score([t for t, _ in texts[160:]]), texts[160:])]) > 0.9
+
+
+def test_without_labels_every_score_is_the_same(spark, documents):
+    docs, labels = documents([(1, "river"), (2, None)]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert [g.score for g in score_texts(docs, train_on(docs, labels)).collect()] == [0.5, 0.5]
+    assert [g.score for g in score_toxicity(docs, train_words_on(docs, labels)).collect()] == [0.5, 0.5]
+
+
 def test_group_names_do_not_make_a_text_toxic(documents):
     r = random.Random(6)
     rows = [(" ".join(r.choices(WORDS, k=12)), 0) for _ in range(300)]

@@ -5,12 +5,13 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from panecraft.llm.packing import pack_documents
 from panecraft.llm.token_files import TokenFile, TokenFileWriter, read_token_files, write_token_files
 from panecraft.llm.tokens import encoder
 
-ODD = ["", " ", "a", "x  y\n\nz ", "It's 12.5 kg  now", "STRASSE İSTANBUL ΟΔΟΣ", "é é", "<|endoftext|> a", "a\x00b", "中文 🎉\t!"]
+ODD = ["hello <|endoftext|> b", "<|ENDOFTEXT|>x<|endoftext|>", "a<unk></s> b <s>", "", " ", "a", "x  y\n\nz ", "It's 12.5 kg  now", "STRASSE İSTANBUL ΟΔΟΣ", "é é", "<|endoftext|> a", "a\x00b", "中文 🎉\t!"]
 
 
 def vocabulary(name):
@@ -21,9 +22,9 @@ def vocabulary(name):
 def test_same_ids_as_the_whole_text(name):
     r = random.Random(4)
     texts = ODD + ["".join(r.choices("aB é'sΣß\n \t ́!1中", k=30)) for _ in range(2000)]
-    encode = encoder(vocabulary(name))
-    for text, ids in zip(texts, encode.encode(texts)):
-        assert ids.tolist() == encode.full.encode(text, add_special_tokens=False).ids, ascii(text)
+    plain = Tokenizer.from_file(vocabulary(name))
+    for text, ids in zip(texts, encoder(vocabulary(name)).encode(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_token_file_reads_single_documents(tmp_path, monkeypatch):
@@ -54,7 +55,7 @@ def test_token_files_round_trip(documents, tmp_path):
     texts, start = dict(rows), 0
     for r in got:
         ids = np.frombuffer(r.ids, "<u4").tolist()
-        assert r.start == start and ids == encoder(path).full.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2]
+        assert r.start == start and ids == Tokenizer.from_file(path).encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2]
         start += len(ids)
     assert read_token_files(write_token_files(documents([]), str(tmp_path / "none"), path, end_id=2)).count() == 0
 
@@ -72,5 +73,5 @@ def test_packing_places_every_id_once(documents):
     for doc_id, text in rows:
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
-        assert ids == encoder(path).full.encode(text or "", add_special_tokens=False).ids + [0]
+        assert ids == Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [0]
     assert pack_documents(documents([]), path).count() == 0
