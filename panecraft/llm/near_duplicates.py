@@ -6,11 +6,11 @@
    two sets with similarity J agree on a coordinate with probability J^5.
    Classes are posted under each (coordinate, value) pair; pairs that only one
    class has are dropped.
-3. Each list is merged with its first class: (class, first class) pairs that
-   collide, and whose minima agree often enough, are compared on their full
-   sets. That links most groups without listing all pairs in them.
+3. Each list is merged with its first class. Of the first classes that a class
+   collides with, and whose minima agree often enough, the closest one is compared
+   with it on full sets. That links most groups without listing all pairs in them.
 4. Lists that still hold unconnected classes are merged once more, skipping all
-   pairs that are already connected.
+   pairs that are already connected or compared.
 5. Links confirmed on full sets give the connected components.
 
 At similarity 0.75 a pair is missed with a probability of about three in a million,
@@ -41,6 +41,8 @@ SKETCH_MINIMA, SKETCH_BITS = 960, 2
 SKETCH_LONGS = SKETCH_MINIMA * SKETCH_BITS // 64
 #: How far an estimate may lie below the threshold: five standard deviations.
 MARGIN = 0.09
+#: Documents whose minima are computed at once; their number, not their length, decides the memory that takes.
+SIGNED_DOCS = 256
 _FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, SKETCH_MINIMA, dtype=np.int64) * 2 + 1).astype(np.uint32)
 
 
@@ -80,7 +82,7 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for some in text_slices(batch, "text"):
+        for some in text_slices(batch, "text", rows=SIGNED_DOCS):
             sets = shingle_sets(text_bytes(some, "text"))
             full = [i for i, s in enumerate(sets) if len(s)]
             coordinates: list = [None] * len(sets)
@@ -118,10 +120,14 @@ def _compare(threshold: int):
     return compare
 
 
+def _unequal(x: str, y: str) -> Column:
+    """In how many bits two sketches differ: unequal minima differ in half of theirs."""
+    return sum(F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_LONGS))
+
+
 def _likely(x: str, y: str, threshold: int) -> Column:
-    """Whether two sketches allow a similarity of ``threshold`` percent: unequal minima differ in half their bits."""
-    unequal = sum(F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_LONGS))
-    return unequal * 2 <= int(64 * SKETCH_LONGS * (1 - threshold / 100 + MARGIN))
+    """Whether two sketches allow a similarity of ``threshold`` percent."""
+    return _unequal(x, y) * 2 <= int(64 * SKETCH_LONGS * (1 - threshold / 100 + MARGIN))
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 75, id_col: str = "doc_id",
@@ -165,8 +171,9 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, id_col: str = "doc_id"
     repeated = bool(found.groupBy("id").count().where("count > 1 AND id IS NOT NULL").take(1))
     stars = posted.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
     stars = (stars.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-             .where(_likely("x", "y", threshold)).select("a", "b"))
-    links = confirmed(kept(stars, "pairs_first"), "first")
+             .where(_likely("x", "y", threshold)).groupBy("b").agg(F.min_by("a", F.struct(_unequal("x", "y"), "a")).alias("a")))
+    stars = kept(stars.select("a", "b"), "pairs_first")
+    links = confirmed(stars, "first")
     roots = connected_components(links)
 
     members = (posted.join(roots.toDF("rep", "root"), "rep", "left")
@@ -177,14 +184,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, id_col: str = "doc_id"
     members = kept(members.join(open_lists, "list", "left_semi").join(signed, "rep"), "open")
     outer = members.where("root <> head").select("list", "pos", F.col("rep").alias("a"), F.col("root").alias("ra"),
                                                  F.col("sketch").alias("x"), F.col("coordinates").alias("p"))
-    inner = members.where("rep <> first").select("list", F.col("rep").alias("b"), F.col("root").alias("rb"),
+    inner = members.select("list", F.col("rep").alias("b"), F.col("root").alias("rb"),
                                                  (F.col("root") == F.col("head")).alias("own"), F.col("sketch").alias("y"),
                                                  F.col("coordinates").alias("q"))
     # A pair meets in each list that both are in; only the first one counts.
     first_meeting = F.array_position(F.zip_with("p", "q", lambda p, q: p == q), True) == F.col("pos") + 1
     rest = (outer.join(inner, (outer["list"] == inner["list"]) & (F.col("ra") != F.col("rb"))
                        & (F.col("own") | (F.col("a") < F.col("b"))) & _likely("x", "y", threshold) & first_meeting)
-            .select("a", "b"))
+            .select("a", "b").join(stars.toDF("b", "a"), ["a", "b"], "left_anti"))
     more = confirmed(kept(rest, "pairs_rest"), "rest")
     roots = connected_components(links.union(more)) if more.take(1) else roots
 

@@ -48,14 +48,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a record batch so that each part holds about ``limit`` bytes of text, one row at least."""
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each part holds about ``limit`` bytes of text and at most ``rows`` rows, one at least."""
     sizes = np.array(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
     ends = np.cumsum(sizes)
     at = 0
     while at < len(sizes):
         upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right"))
-        upto = max(upto, at + 1)
+        upto = max(min(upto, at + (rows or len(sizes))), at + 1)
         yield batch.slice(at, upto - at)
         at = upto
 
