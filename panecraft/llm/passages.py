@@ -314,10 +314,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # At most one minimiser for each bucket can have more strings than an average bucket.
     often = blocks.select(F.explode(F.arrays_zip("keys", "n")).alias("k")).groupBy("k.keys").agg(F.sum("k.n").alias("n"))
     busy = np.array([r[0] for r in often.where(F.col("n") > strings / buckets).select("keys").collect()], np.int64).view(np.uint64)
-    blocks = blocks.select("block").repartition(min(max(n_blocks, 1), 100_000))
+    tasks = min(max(n_blocks, 1), 100_000)
+    blocks = blocks.select("block").repartition(tasks, "block")
     found = kept(blocks.mapInArrow(_post(buckets, busy), "bucket int, block string, n int, packed binary")
                  .groupBy("bucket").applyInArrow(_sort_bucket, "block string, found binary"), "found")
-    answers = found.groupBy("block").agg(F.collect_list("found").alias("found"))
+    # The rows are few and small, but each one stands for a block of work: deal them to many tasks.
+    answers = found.repartition(tasks, "block").groupBy("block").agg(F.collect_list("found").alias("found"))
     return blocks.join(answers, "block", "left").mapInArrow(
         _remove(busy), "id long, n_words long, n_removed long, text string")
 
