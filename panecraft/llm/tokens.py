@@ -7,18 +7,18 @@ Parts repeat, so each worker keeps the ids of those it has seen.
 
 from __future__ import annotations
 
-import json
 import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .wordhash import SLICE_BYTES, hash_words
 
 #: Parts kept per worker; beyond this it starts afresh.
-KEPT_PARTS = 2_000_000
+KEPT_PARTS = 500_000
 
 # The words that a byte-level vocabulary merges within, for ASCII text.
 _ASCII_WORDS = re.compile(
@@ -48,15 +48,13 @@ class TextEncoder:
         self.full = Tokenizer.from_file(path)
         # The merging step alone, for parts that are a single word already.
         self.merge = Tokenizer(self.full.model)
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        added = [re.escape(t["content"]) for t in spec.get("added_tokens") or ()]
+        added = [re.escape(t.content) for t in self.full.get_added_tokens_decoder().values()]
         # Such a token is one id wherever it stands, across words too.
         self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
-        split = spec.get("pre_tokenizer") or {}
-        self.spaced = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-        self.lower = (spec["model"].get("end_of_word_suffix") == "</w>"
-                      and "Lowercase" in json.dumps(spec.get("normalizer")))
+        split = self.full.pre_tokenizer
+        self.spaced = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+        self.lower = (getattr(self.full.model, "end_of_word_suffix", None) == "</w>"
+                      and "Lowercase" in repr(self.full.normalizer))
         self.words = _ASCII_LOWER_WORDS if self.lower else _ASCII_WORDS
         self._forget()
 
