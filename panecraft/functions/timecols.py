@@ -10,12 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+# Seconds since the epoch from the year 1 to the end of 9999, the range of a TIMESTAMP.
+CLOCK_RANGE = (-62_135_596_800, 253_402_300_799)
+NO_CLOCK, CLOCK_OUT_OF_RANGE = "no_clock", "clock_out_of_range"
 
 
 def col_of(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def clock_fault(clock: Column | str) -> Column:
+    """Why seconds since the epoch can't be used as a time; NULL if they can.
+
+    A till that writes milliseconds, say, is out of range.
+    """
+    c = col_of(clock)
+    return F.when(c.isNull(), F.lit(NO_CLOCK)).when(~c.between(*CLOCK_RANGE), F.lit(CLOCK_OUT_OF_RANGE))
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / (86400 * MICROS)).cast("int"))

@@ -59,6 +59,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return join_path(root, "runs", job, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts, keeping URI schemes such as ``s3a://`` intact."""
     out = root.rstrip("/")

@@ -5,13 +5,14 @@ rows and quarantine, see :mod:`.landing`). The other parses the feed, keeps
 the valid lines, sets a watermark on publish time and aggregates per key and
 window. In append mode a window is emitted exactly once, when the watermark
 passes its end. Every emitted micro-batch is written to a results folder and
-published as tuple-text messages from the same rows, in ``batch=<id>``
-folders so that a replayed batch replaces its own output.
+published as tuple-text messages from the written rows, in ``batch=<id>``
+folders so that a replayed batch replaces its own output. The feed and the topic
+can be folders or a broker, see :class:`..sources.streams.Feed` and
+:class:`..sources.sinks.Topic`.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,24 +28,21 @@ from ..plans.game import (SCORE_KEY, SESSION_GAP_S, WINS_PANE_COUNT, WINS_PANE_D
 from ..plans.sales import (PANE_COUNT, PANE_DELAY_S, PRODUCT_LABEL, PRODUCT_SESSION_GAP_S, STORE_LABEL,
                            STORE_WINDOW_S, store_window_profit, valid_sales)
 from ..session import join_path
-from ..sources.sinks import read_batches, write_batch
-from ..sources.streams import read_message_stream
+from ..sources.sinks import Topic, batch_path, read_batches, write_batch
+from ..sources.streams import Feed, read_message_stream
 from .landing import start_landing
 from .panes import live_count_or_delay
 from .runner import with_trigger
 
 
-def _emit_to(run_dir: str, message_parts: list, key_cols: list[str]):
-    results_dir, messages_dir = join_path(run_dir, "results"), join_path(run_dir, "messages")
+def emit_to(run_dir: str, message_parts: list, key_cols: list[str], topic: Topic | None = None):
+    """A batch handler that writes results and publishes messages made from what it wrote."""
+    results_dir, topic = join_path(run_dir, "results"), topic or Topic()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(batch, results_dir, batch_id)
-            write_batch(batch.select(*key_cols, tuple_message(*message_parts).alias("value")),
-                        messages_dir, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch, results_dir, batch_id)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(batch_path(results_dir, batch_id))
+        topic.publish(written.withColumn("value", tuple_message(*message_parts)), key_cols, run_dir, batch_id)
     return emit
 
 
@@ -60,22 +58,23 @@ def _valid_sales_stream(spark, source, max_files_per_trigger, delay):
     return valid_sales(parsed.where(F.col("__reason").isNull())).withWatermark("publish_ts", delay)
 
 
-def start_store_profit(spark: SparkSession, source: str, run_dir: str, size_s: int = STORE_WINDOW_S,
+def start_store_profit(spark: SparkSession, source: Feed | str, run_dir: str, size_s: int = STORE_WINDOW_S,
                        slide_s: int | None = None, watermark_delay: str = "0 seconds",
-                       trigger: str | None = None, max_files_per_trigger: int | None = None
-                       ) -> list[StreamingQuery]:
+                       trigger: str | None = None, max_files_per_trigger: int | None = None,
+                       topic: Topic | None = None) -> list[StreamingQuery]:
     """Store profit per tumbling (or sliding) window of publish time, emitted at window close."""
     landing = start_landing(spark, source, join_path(run_dir, "landing"), profit_sales_parser(),
                             SALES_ROW_COLS, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
     valid = _valid_sales_stream(spark, source, max_files_per_trigger, watermark_delay)
     agg = store_window_profit(valid, size_s, slide_s)
-    return [landing, _start(agg, run_dir, _emit_to(run_dir, ["store_id", "profit"], ["store_id", "window_start"]),
+    return [landing, _start(agg, run_dir, emit_to(run_dir, ["store_id", "profit"], ["store_id", "window_start"], topic),
                             trigger)]
 
 
-def start_product_store_profit(spark: SparkSession, source: str, run_dir: str,
+def start_product_store_profit(spark: SparkSession, source: Feed | str, run_dir: str,
                                watermark_delay: str = "0 seconds", trigger: str | None = None,
-                               max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                               max_files_per_trigger: int | None = None,
+                       topic: Topic | None = None) -> list[StreamingQuery]:
     """Product sessions (3 s gap) unioned with store 20 s windows, in one append-mode query."""
     landing = start_landing(spark, source, join_path(run_dir, "landing"), profit_sales_parser(),
                             SALES_ROW_COLS, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
@@ -89,13 +88,14 @@ def start_product_store_profit(spark: SparkSession, source: str, run_dir: str,
               .select(F.col("store_id").alias("key"), F.lit(STORE_LABEL).alias("label"),
                       "window_start", "window_end", "profit"))
     agg = products.unionByName(stores)
-    return [landing, _start(agg, run_dir, _emit_to(run_dir, ["key", "profit", "label"],
-                                                   ["label", "key", "window_start"]), trigger)]
+    return [landing, _start(agg, run_dir, emit_to(run_dir, ["key", "profit", "label"],
+                                                   ["label", "key", "window_start"], topic), trigger)]
 
 
-def start_session_mean_points(spark: SparkSession, source: str, run_dir: str,
+def start_session_mean_points(spark: SparkSession, source: Feed | str, run_dir: str,
                               watermark_delay: str = "0 seconds", trigger: str | None = None,
-                              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                              max_files_per_trigger: int | None = None,
+                       topic: Topic | None = None) -> list[StreamingQuery]:
     """Mean battle score per game, winner, team and weapon over 30 s sessions, emitted at close.
 
     Battles under 10 s are quarantined by the landing query and never open or
@@ -111,14 +111,14 @@ def start_session_mean_points(spark: SparkSession, source: str, run_dir: str,
                 .select(*SCORE_KEY, F.col("w.start").alias("window_start"),
                         strict_session_end(F.col("w.end")).alias("window_end"), "mean_points"))
     key_text = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in SCORE_KEY])
-    return [landing, _start(agg, run_dir, _emit_to(run_dir, [key_text, F.col("mean_points")],
-                                                   [*SCORE_KEY, "window_start"]), trigger)]
+    return [landing, _start(agg, run_dir, emit_to(run_dir, [key_text, F.col("mean_points")],
+                                                   [*SCORE_KEY, "window_start"], topic), trigger)]
 
 
-def start_store_profit_event_time(spark: SparkSession, source: str, run_dir: str,
+def start_store_profit_event_time(spark: SparkSession, source: Feed | str, run_dir: str,
                                   size_s: int = STORE_WINDOW_S, allowed_lateness: str = "0 seconds",
-                                  trigger: str | None = None, max_files_per_trigger: int | None = None
-                                  ) -> list[StreamingQuery]:
+                                  trigger: str | None = None, max_files_per_trigger: int | None = None,
+                       topic: Topic | None = None) -> list[StreamingQuery]:
     """Store profit per window of the till clock, emitted when the watermark passes the window.
 
     The watermark follows the greatest till time seen, minus
@@ -136,14 +136,14 @@ def start_store_profit_event_time(spark: SparkSession, source: str, run_dir: str
              .withWatermark("event_ts", allowed_lateness))
     agg = windowed_aggregate(valid, ["store_id"], "event_ts", size_s,
                              [F.count(F.lit(1)).alias("n_rows"), F.sum("profit").alias("profit")])
-    emit = _emit_to(run_dir, ["store_id", "profit"], ["store_id", "window_start"])
+    emit = emit_to(run_dir, ["store_id", "profit"], ["store_id", "window_start"], topic)
     return [landing, _start(agg, run_dir, emit, trigger)]
 
 
-def start_store_panes(spark: SparkSession, source: str, run_dir: str, count_n: int | None = PANE_COUNT,
+def start_store_panes(spark: SparkSession, source: Feed | str, run_dir: str, count_n: int | None = PANE_COUNT,
                       delay_s: float = PANE_DELAY_S, accumulate: bool = False, once: bool = False,
-                      trigger: str | None = None, max_files_per_trigger: int | None = None
-                      ) -> list[StreamingQuery]:
+                      trigger: str | None = None, max_files_per_trigger: int | None = None,
+                       topic: Topic | None = None) -> list[StreamingQuery]:
     """Store panes per 20 s window, emitted live as they close.
 
     Defaults: a pane every 5 sales or 10 s. ``count_n=None`` gives early panes
@@ -157,13 +157,13 @@ def start_store_panes(spark: SparkSession, source: str, run_dir: str, count_n: i
     valid = valid_sales(profit_sales_parser()(msgs).where(F.col("__reason").isNull()))
     panes = live_count_or_delay(valid, ["store_id"], "publish_ts", "seq", "profit", STORE_WINDOW_S,
                                 count_n, delay_s, accumulate=accumulate, once=once)
-    emit = _emit_to(run_dir, ["store_id", "profit", F.lit(STORE_LABEL)], ["store_id", "window_start", "pane_index"])
+    emit = emit_to(run_dir, ["store_id", "profit", F.lit(STORE_LABEL)], ["store_id", "window_start", "pane_index"], topic)
     return [landing, _start(panes, run_dir, emit, trigger)]
 
 
-def start_player_team_wins(spark: SparkSession, source: str, run_dir: str,
-                           trigger: str | None = None, max_files_per_trigger: int | None = None
-                           ) -> list[StreamingQuery]:
+def start_player_team_wins(spark: SparkSession, source: Feed | str, run_dir: str,
+                           trigger: str | None = None, max_files_per_trigger: int | None = None,
+                       topic: Topic | None = None) -> list[StreamingQuery]:
     """Running wins per player and per team in 100 s windows, a pane every 60 wins or 30 s.
 
     Each valid battle is a win of its player and of its team; panes
@@ -180,8 +180,8 @@ def start_player_team_wins(spark: SparkSession, source: str, run_dir: str,
     panes = panes.withColumn("emitted_at", F.current_timestamp())
     key_text = F.concat(F.col("scope"), F.lit(" ,"), F.coalesce("id", F.lit("None")), F.lit(","),
                         F.coalesce("name", F.lit("None")))
-    emit = _emit_to(run_dir, [key_text, F.col("wins"), utc_text("emitted_at")],
-                    ["scope", "id", "name", "window_start", "pane_index"])
+    emit = emit_to(run_dir, [key_text, F.col("wins"), utc_text("emitted_at")],
+                    ["scope", "id", "name", "window_start", "pane_index"], topic)
     return [landing, _start(panes, run_dir, emit, trigger)]
 
 

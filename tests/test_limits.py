@@ -54,5 +54,5 @@ def test_impossible_till_clocks_are_set_aside(spark):
         "'P' AS product_id", "1L AS pieces_sold", "1L AS buy_rate", "3L AS sell_price")
     kept = event_time.store_event_time_profit(event_time.event_time_sales(sales)).collect()
     assert [(r.n_rows, r.profit) for r in kept] == [(1, 2)]
-    aside = event_time.impossible_clocks(sales).orderBy("seq").collect()
-    assert [(r.seq, r.reason) for r in aside] == [(1, "impossible_clock"), (2, "impossible_clock")]
+    aside = event_time.unusable_clocks(sales).orderBy("seq").collect()
+    assert [(r.seq, r.reason) for r in aside] == [(1, "clock_out_of_range"), (2, "clock_out_of_range"), (3, "no_clock")]
