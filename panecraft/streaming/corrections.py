@@ -32,12 +32,13 @@ WATERMARK = "watermark long"
 REVISIONS = ("store_id string, window_start timestamp, window_end timestamp, revision int, n_rows bigint, profit bigint, "
              "total_profit bigint")
 _KEY = ["store_id", "__wi"]
+_SEEN = "store_id string, __wi long, profit long, late boolean, arrival struct<publish_ts: timestamp, seq: long, msg_id: string>"
 _END_OF_TIME = 1 << 62
 
 
-def advance(state: DataFrame, sales: DataFrame, before: int | None, now: int | None, size_s: int = STORE_WINDOW_S,
+def advance(state: DataFrame, sales: DataFrame | None, before: int | None, now: int | None, size_s: int = STORE_WINDOW_S,
             lateness_s: int = ALLOWED_LATENESS_S, late_n: int = LATE_PANE_COUNT) -> tuple[DataFrame, DataFrame]:
-    """Take in some more sales: the revisions to publish, and the next state.
+    """Take in some more sales, or none: the revisions to publish, and the next state.
 
     ``before`` and ``now`` are the watermark before and after these sales, in microseconds. Sales need ``seq``,
     ``publish_ts``, ``msg_id``, ``store_id``, ``profit`` and ``event_ts``. At most ``late_n`` late sales make a revision.
@@ -45,10 +46,13 @@ def advance(state: DataFrame, sales: DataFrame, before: int | None, now: int | N
     size, lateness = size_s * MICROS, lateness_s * MICROS
     before, now = -_END_OF_TIME if before is None else before, -_END_OF_TIME if now is None else now
     end = (F.col("__wi") + 1) * size
-    seen = classify_lateness(sales, "event_ts", "publish_ts", "seq", size_s, lateness_s)
-    late = F.col("late") | (end <= before)
-    seen = cut_lineage(seen.where(~(F.col("dropped") | (end + lateness <= before))).select(
-        *_KEY, "profit", late.alias("late"), F.struct("publish_ts", "seq", "msg_id").alias("arrival")))
+    if sales is None:
+        seen = state.sparkSession.createDataFrame([], _SEEN)
+    else:
+        seen = classify_lateness(sales, "event_ts", "publish_ts", "seq", size_s, lateness_s)
+        late = F.col("late") | (end <= before)
+        seen = cut_lineage(seen.where(~(F.col("dropped") | (end + lateness <= before))).select(
+            *_KEY, "profit", late.alias("late"), F.struct("publish_ts", "seq", "msg_id").alias("arrival")))
 
     zero = F.lit(0).cast("long")
     fresh = seen.groupBy(*_KEY).agg(F.count(F.when(~F.col("late"), 1)).alias("on_n"),
@@ -136,13 +140,26 @@ def close_feed(spark: SparkSession, run_dir: str, topic: Topic | None = None, la
     """All revisions of a feed that has ended: those published so far and those of the windows still open."""
     taken = read_batches(spark, join_path(run_dir, "watermark"), WATERMARK + ", batch long").count()
     state, before = _last(spark, run_dir, taken - 1)
-    nothing = spark.createDataFrame([], "seq long, publish_ts timestamp, msg_id string, store_id string, profit long, event_ts timestamp")
-    revisions, _ = advance(state, nothing, before, _END_OF_TIME, lateness_s=lateness_s)
+    revisions, _ = advance(state, None, before, _END_OF_TIME, lateness_s=lateness_s)
     _publish(revisions, run_dir, "ended", taken, topic or Topic())
     return read_batches(spark, join_path(run_dir, "results"), REVISIONS).unionByName(
         spark.read.schema(REVISIONS).parquet(batch_path(join_path(run_dir, "ended"), taken)))
 
 
+def start_store_profit_event_time(spark: SparkSession, source: Feed | str, run_dir: str, trigger: str | None = None,
+                                  max_files_per_trigger: int | None = None, topic: Topic | None = None) -> list[StreamingQuery]:
+    """Publish each store's profit once, when its till-clock window closes; sales that come later are dropped."""
+    return start_profit_corrections(spark, source, run_dir, trigger, max_files_per_trigger, topic, lateness_s=0)
+
+
+def store_profit_event_time_feed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Store profit per 20 s window of the till clock from the raw sales feed, dropping sales after their window closed."""
+    run = run_dir or new_run_dir(spark, "store_profit_event_time_feed")
+    for query in start_store_profit_event_time(spark, table_path(data_dir, "shop_feed"), run, trigger="available_now"):
+        finish(query)
+    return close_feed(spark, run, lateness_s=0).select("store_id", "window_start", "window_end", "n_rows", "profit")
+
+
 def store_profit_corrections_feed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each window's profit at its close and every correction after it, from the raw sales feed."""
     run = run_dir or new_run_dir(spark, "store_profit_corrections_feed")

@@ -20,19 +20,19 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.encoding import tuple_message
 from ..functions.timecols import utc_text
 from ..operators.sessions import session_window_column, strict_session_end
-from ..operators.windows import windowed_aggregate
-from ..plans.feed_jobs import battle_parser, profit_sales_parser
+from ..plans.feed_jobs import battle_parser, profit_sales_parser, publish
 from ..plans.feeds import BATTLE_ROW_COLS, SALES_ROW_COLS
 from ..plans.game import (SCORE_KEY, SESSION_GAP_S, WINS_PANE_COUNT, WINS_PANE_DELAY_S, WINS_WINDOW_S,
                           scored, wins)
 from ..plans.sales import (PANE_COUNT, PANE_DELAY_S, PRODUCT_LABEL, PRODUCT_SESSION_GAP_S, STORE_LABEL,
                            STORE_WINDOW_S, store_window_profit, valid_sales)
-from ..session import join_path
+from ..session import join_path, new_run_dir
 from ..sources.sinks import Topic, batch_path, read_batches, write_batch
 from ..sources.streams import Feed, read_message_stream
-from .landing import start_landing
+from ..sources.tables import table_path
+from .landing import landed_valid, start_landing
 from .panes import live_count_or_delay
-from .runner import with_trigger
+from .runner import finish, with_trigger
 
 
 def emit_to(run_dir: str, message_parts: list, key_cols: list[str], topic: Topic | None = None):
@@ -115,31 +115,6 @@ def start_session_mean_points(spark: SparkSession, source: Feed | str, run_dir:
                                                    [*SCORE_KEY, "window_start"], topic), trigger)]
 
 
-def start_store_profit_event_time(spark: SparkSession, source: Feed | str, run_dir: str,
-                                  size_s: int = STORE_WINDOW_S, allowed_lateness: str = "0 seconds",
-                                  trigger: str | None = None, max_files_per_trigger: int | None = None,
-                       topic: Topic | None = None) -> list[StreamingQuery]:
-    """Store profit per window of the till clock, emitted when the watermark passes the window.
-
-    The watermark follows the greatest till time seen, minus
-    ``allowed_lateness``; sales for windows it has passed are dropped. A
-    live watermark moves once per micro-batch, so which late sales are
-    dropped depends on batch boundaries; the batch job
-    ``store_profit_event_time`` applies the per-arrival rule exactly.
-    """
-    parse = profit_sales_parser(require_timestamp=True)
-    landing = start_landing(spark, source, join_path(run_dir, "landing"), parse, SALES_ROW_COLS,
-                            trigger=trigger, max_files_per_trigger=max_files_per_trigger)
-    msgs = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    valid = (valid_sales(parse(msgs).where(F.col("__reason").isNull()), extra=["unix_timestamp"])
-             .withColumn("event_ts", F.timestamp_seconds("unix_timestamp"))
-             .withWatermark("event_ts", allowed_lateness))
-    agg = windowed_aggregate(valid, ["store_id"], "event_ts", size_s,
-                             [F.count(F.lit(1)).alias("n_rows"), F.sum("profit").alias("profit")])
-    emit = emit_to(run_dir, ["store_id", "profit"], ["store_id", "window_start"], topic)
-    return [landing, _start(agg, run_dir, emit, trigger)]
-
-
 def start_store_panes(spark: SparkSession, source: Feed | str, run_dir: str, count_n: int | None = PANE_COUNT,
                       delay_s: float = PANE_DELAY_S, accumulate: bool = False, once: bool = False,
                       trigger: str | None = None, max_files_per_trigger: int | None = None,
@@ -192,3 +167,19 @@ def emitted(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def emitted_messages(spark: SparkSession, run_dir: str) -> DataFrame:
     return read_batches(spark, join_path(run_dir, "messages"))
+
+
+def store_profit_tumbling_feed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Store profit per 20-second window from the raw sales feed, each window published as it closes.
+
+    The end of a recorded feed closes the windows still open. Should messages have come out of order,
+    a window that missed some is published again with its whole profit.
+    """
+    run = run_dir or new_run_dir(spark, "store_profit_tumbling_feed")
+    for query in start_store_profit(spark, table_path(data_dir, "shop_feed"), run, trigger="available_now"):
+        finish(query)
+    whole = store_window_profit(valid_sales(landed_valid(spark, join_path(run, "landing"))))
+    rest = whole.join(emitted(spark, run).select(*whole.columns), whole.columns, "left_anti").select(*whole.columns)
+    last = publish(spark, rest, run, ["store_id", "profit"], ["store_id", "window_start"])
+    window = ["store_id", "window_start"]
+    return emitted(spark, run).select(*whole.columns).join(last.select(*window), window, "left_anti").select(*whole.columns).unionByName(last)

@@ -124,9 +124,10 @@ def test_cli_runs_a_job(tmp_path):
 def test_feed_job_laws(spark):
     from panecraft.plans import feed_jobs
     from panecraft.plans.feed_jobs import profit_sales_parser
+    from panecraft.streaming import live
     parsed = profit_sales_parser()(shop_feed(spark, ODD))
     total = _total(valid_sales(parsed.where(F.col("__reason").isNull())))
-    assert _total(feed_jobs.store_profit_tumbling_feed(spark, ODD)) == total
+    assert _total(live.store_profit_tumbling_feed(spark, ODD)) == total
     assert _total(feed_jobs.store_profit_sliding_feed(spark, ODD)) == 3 * total
     union = feed_jobs.product_store_profit_feed(spark, ODD)
     for label in ("Product Profit", "Store Profit"):

@@ -14,6 +14,7 @@ from panecraft.plans.feeds import SALES_ROW_COLS
 from panecraft.plans.game import merge_running_wins, running_win_panes
 from panecraft.plans.sales import (label_union, product_sessions, store_window_profit, valid_sales)
 from panecraft.streaming import live
+from panecraft.streaming.corrections import start_store_profit_event_time
 from panecraft.streaming.landing import landed_rejects, landed_valid, start_landing
 from panecraft.streaming.relay import start_dedupe, start_relay
 from panecraft.streaming.runner import finish
@@ -195,7 +196,7 @@ def test_live_delay_panes_equal_batch(spark, mode):
 
 def test_live_event_time_on_time_feed_equals_batch(spark):
     # made up for the test: the sales feed with every till clock set to its publish second,
-    # so no sale is late and the live watermark drops nothing
+    # so no sale is late and nothing is dropped
     from panecraft.plans.event_time import event_time_sales, store_event_time_profit
     folder, files, pdf = _split_feed("shop_feed")
     seconds = pdf["publish_ts"].map(lambda t: int(t.timestamp()))
@@ -208,13 +209,13 @@ def test_live_event_time_on_time_feed_equals_batch(spark):
     run = tempfile.mkdtemp()
     size = len(files[0][1])
     _write(retime(files[0][1], seconds.iloc[:size]), files[0][0])
-    for q in live.start_store_profit_event_time(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+    for q in start_store_profit_event_time(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
         finish(q, 300)
     _write(retime(files[1][1], seconds.iloc[size:]), files[1][0])
     closing = _closing_message(pdf)
     closing["value"] = [_set_clock(closing["value"][0], int(closing["publish_ts"][0].timestamp()))]
     _write(closing, os.path.join(folder, "part-9.parquet"))
-    for q in live.start_store_profit_event_time(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
+    for q in start_store_profit_event_time(spark, folder, run, trigger="available_now", max_files_per_trigger=1):
         finish(q, 300)
     got = live.emitted(spark, run).where(F.col("store_id") != "STR_CLOSE")
     landed = feeds.valid_rows(profit_sales_parser(True)(spark.read.parquet(folder)), SALES_ROW_COLS)
