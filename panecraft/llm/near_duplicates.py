@@ -100,23 +100,19 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "sketch": pa.array(sketches, pa.list_(pa.int64()))})
 
 
-def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for some in text_slices(batch, "text"):
-            yield pa.record_batch({"id": some.column("id"), "items": pa.array(
-                [s.tobytes() for s in shingle_sets(text_bytes(some, "text"))], pa.binary())})
-
-
 def _compare(threshold: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate((p, q)))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= threshold * (len(p) + len(q) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            for some in text_slices(batch, "x"):
+                x, y = text_bytes(some, "x"), text_bytes(some, "y")
+                texts = list(dict.fromkeys(x + y))
+                sets = dict(zip(texts, shingle_sets(texts)))
+                linked = []
+                for p, q in zip(map(sets.get, x), map(sets.get, y)):
+                    both = np.sort(np.concatenate((p, q)))
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    linked.append(100 * shared >= threshold * (len(p) + len(q) - shared))
+                yield some.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return compare
 
 
@@ -157,11 +153,13 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, id_col: str = "doc_id"
     signed = classes.select("rep", "s.sketch", "s.coordinates")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) that are similar enough on their full sets."""
-        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-        sets = kept(rows.join(ids, "id", "left_semi").mapInArrow(_full_sets, "id long, items binary"), f"sets_{name}")
-        sets = sets.groupBy("id").agg(F.first("items").alias("items")) if repeated else sets
-        both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y"))
+        """The pairs (a, b) that are similar enough on their full sets.
+
+        Texts are moved to the pairs, not sets: compressed, they take a fraction of the hashes' size.
+        """
+        texts = rows.groupBy("id").agg(F.first("text").alias("text")) if repeated else rows
+        second = texts.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+        both = (pairs.join(texts.toDF("a", "x"), "a").join(second.toDF("b", "y"), "b").select("a", "b", "x", "y"))
         return kept(both.mapInArrow(_compare(threshold), "a long, b long"), f"links_{name}")
 
     repeated = bool(found.groupBy("id").count().where("count > 1 AND id IS NOT NULL").take(1))
