@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import argparse
 
-from panecraft.plans import daily, event_time, feed_jobs, feeds, game, players, prices, sales
+from panecraft.plans import cities, daily, event_time, feed_jobs, feeds, game, players, prices, sales
 from panecraft.session import build_session
 from panecraft.sources.sinks import Topic
 from panecraft.sources.streams import Feed
 from panecraft.streaming import corrections, directory, live, wall_clock
 
-MODULES = (sales, event_time, daily, game, players, prices, feeds, feed_jobs, live, corrections, wall_clock, directory)
+MODULES = (sales, cities, event_time, daily, game, players, prices, feeds, feed_jobs, live, corrections, wall_clock, directory)
 
 
 def find_job(name: str):

@@ -1,7 +1,8 @@
-"""What battles say about players: winning streaks and strength.
+"""What battles say about players: winning streaks, strength and who comes back.
 
 All games count together, unscored battles included. Repeated rows of a battle
-(same ``seq``) count once, and battles of a player against themselves don't count.
+(same ``seq``) count once. For streaks and strength, battles of a player against
+themselves don't count.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import whole_seconds
+from ..functions.timecols import utc_day, whole_seconds
 from ..operators.link_rank import link_rank
 from ..sources.tables import game_battles
 
@@ -70,6 +71,23 @@ def strength_ranks(battles: DataFrame) -> DataFrame:
     return counts.join(ranks, "player_id").select("player_id", "n_wins", "n_losses", "strength")
 
 
+def retention(battles: DataFrame) -> DataFrame:
+    """How many players of each first day were active again so many days later.
+
+    A player is active on a UTC day with a won or lost battle. Only one short row
+    for each player and active day is shuffled.
+    """
+    days = (battles.select(F.explode(F.array("winner_id", "loser_id")).alias("player_id"), utc_day("publish_ts").alias("day"))
+            .distinct())
+    cohorts = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("player_id")))
+    active = (cohorts.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    # Nobody is missing on the first day itself, so that day's count is the cohort's size.
+    size = F.max("n_active").over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "days_after", size.alias("n_cohort"), "n_active",
+                         (F.col("n_active") / size).alias("retention"))
+
+
 def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and current winning streak of every player with a win."""
     return win_streaks(game_battles(spark, data_dir))
@@ -78,3 +96,8 @@ def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_strength_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player rated by whom they beat."""
     return strength_ranks(game_battles(spark, data_dir))
+
+
+def player_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of each first day who were active again on later days."""
+    return retention(game_battles(spark, data_dir))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from panecraft.operators.medians import exact_medians
-from panecraft.plans.players import strength_ranks, win_streaks
+from panecraft.plans.cities import filter_losses
+from panecraft.plans.players import retention, strength_ranks, win_streaks
 from panecraft.plans.prices import overpriced
 
 from .helpers import ats, sales_rows, ts
@@ -82,3 +83,22 @@ def test_overpriced_sales(spark):
     free = [(20 + i, 1, "S", "Mumbai", "F", 1, 0, price, 0) for i, price in enumerate((0, 0, 500))]
     got = overpriced(sales_rows(spark, usual + [edge, typo, typo] + free)).collect()
     assert [tuple(r) for r in got] == [(9, ts(9), None, "P", 1001, 100, None)]
+
+
+def test_retention_over_days(spark):
+    day = 86400
+    battles = [(1, 0, "A", "B"), (1, 0, "A", "B"), (2, 5, "A", "A"), (3, day - 1, "C", "B"), (4, day, "D", "A"),
+               (5, 3 * day, "D", "A"), (6, 3 * day + 1, "B", "E")]
+    got = {(r.cohort_day.day, r.days_after): (r.n_cohort, r.n_active, r.retention)
+           for r in retention(frame(spark, battles)).collect()}
+    assert got == {(1, 0): (3, 3, 1.0), (1, 1): (3, 1, 1 / 3), (1, 3): (3, 2, 2 / 3),
+                   (2, 0): (1, 1, 1.0), (2, 2): (1, 1, 1.0), (4, 0): (1, 1, 1.0)}
+
+
+def test_city_filter_losses(spark):
+    places = {"S1": ["Mumbai", " mumbai\u00a0", "MUMBAI", None, "Pune", "Bangalore"], "S2": ["Pune", "Mumbai", "pune"],
+              "S3": ["mumbai", "Bangalore", ""], "S4": [None, " "]}
+    rows = [(10 * i + j, j, store, place, "P", 1, 1, 1 + 10 ** j, 0)
+            for i, (store, named) in enumerate(places.items()) for j, place in enumerate(named)]
+    got = filter_losses(sales_rows(spark, rows + rows[:3])).collect()
+    assert sorted(map(tuple, got)) == [("S1", "Mumbai", 2, 100001, 4, 11110), ("S3", "Bangalore", 1, 10, 2, 101)]
