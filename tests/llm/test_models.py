@@ -6,8 +6,10 @@ import math
 import random
 import zipfile
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from panecraft.llm import language_model as lm
@@ -17,6 +19,7 @@ from panecraft.llm.toxicity import distinct_words
 from panecraft.llm.toxicity import score_texts as score_toxicity
 from panecraft.llm.toxicity import train as train_words
 from panecraft.llm.toxicity import train_on as train_words_on
+from panecraft.session import checkpoint_root
 
 WORDS = ["river", "stone", "window", "paper", "garden", "music", "summer", "letter", "bridge", "market"]
 
@@ -113,6 +116,29 @@ def test_language_model_counts(documents):
     assert lm.score_texts(documents([]), F.lit(False), rounds=1).count() == 0
 
 
+def test_language_model_keeps_spark_rows_small(spark):
+    # Made-up words, nearly all different, in one partition.
+    texts = spark.range(0, 1200, 1, 1).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 300), k -> hex(xxhash64(id, k))), ' ') AS text")
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "runs" / "language_model"
+    before = set(root.glob("*"))
+    got = lm.score_texts(texts, F.lit(False), rounds=1)
+    assert got.agg(F.count("*"), F.sum("n_known"), F.max("train_tokens")).first() == (1200, 1200 * 301, 1200 * 301)
+    [run] = set(root.glob("*")) - before
+    rows = [table.slice(k, 1).to_pylist()[0] for table in map(pq.read_table, run.glob("*/*.parquet")) for k in range(len(table))]
+    assert rows and max(sum(len(v) for v in row.values() if isinstance(v, bytes)) for row in rows) < 1 << 20
+
+
+def test_language_model_does_not_depend_on_units_and_buckets(documents):
+    r = random.Random(4)
+    docs = documents([(k, " ".join(r.choices(WORDS, k=r.randint(0, 40)))) for k in range(80)] + [(None, "river"), (90, None)]).coalesce(1)
+    one, many = (lm.score_texts(docs, F.col("doc_id") % 10 == 0, rounds=2, **sizes).orderBy("doc_id").collect()
+                 for sizes in ({}, {"unit_bytes": 300, "bucket_words": 5}))
+    assert len(one) == len(many) == 82
+    for a, b in zip(one, many):
+        assert a[:4] == b[:4] and np.allclose(a[4:], b[4:], rtol=1e-9)
+
+
 def test_archives_round_trip(spark, tmp_path):
     same, long = "s" * 100, "é" * 200_000
     rows = [(4, "http://a/ b", same), (2, None, same), (3, "http://c", same), (5, "http://d", "short"), (6, "http://e", "short"),
