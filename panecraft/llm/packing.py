@@ -28,6 +28,8 @@ from .workers import ship_package
 SHARD_IDS = 4 << 20
 #: A seed is looked up by this many of its most telling terms.
 QUERY_TERMS = 16
+#: Pieces sent back to Spark at once, which holds them several times over on both sides.
+SENT_PIECES = 512
 K1, B = 1.2, 0.75
 
 
@@ -116,7 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, window: in
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
-        end = np.uint32(end_id)
+        end = np.array([end_id], np.uint32)
         sequences = TaskContext.get().partitionId() << 36
         keys: list[int | None] = []
         held: list[np.ndarray] = []
@@ -125,8 +127,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, window: in
             nonlocal sequences
             columns = [np.array(x) for x in zip(*pack_shard(held, window))]
             doc, start, length, sequence, offset = columns
-            for at in range(0, len(doc), 4096):
-                to = slice(at, at + 4096)
+            for at in range(0, len(doc), SENT_PIECES):
+                to = slice(at, at + SENT_PIECES)
                 yield pa.record_batch({
                     "doc_id": pa.array([keys[d] for d in doc[to].tolist()], pa.int64()),
                     "start": start[to], "length": length[to],
@@ -140,8 +142,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, window: in
         for batch in batches:
             for some in text_slices(batch, "text"):
                 keys += some.column("id").to_pylist()
-                held += [np.append(ids, end) for ids in encode.encode(some.column("text").to_pylist())]
-                size += sum(map(len, held[-len(some):]))
+                # One array for all documents of the slice: thousands of small ones would leave gaps in memory.
+                ids = encode.encode(some.column("text").to_pylist())
+                ends = np.cumsum([len(x) + 1 for x in ids])
+                held += np.split(np.concatenate([x for own in ids for x in (own, end)]), ends[:-1])
+                size += int(ends[-1])
                 if size >= SHARD_IDS:
                     yield from shard()
                     keys, held, size = [], [], 0

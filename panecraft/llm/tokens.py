@@ -7,18 +7,24 @@ Parts repeat, so each worker keeps the ids of those it has seen.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from .wordhash import SLICE_BYTES, hash_words
+from .wordhash import hash_words
 
 #: Parts kept per worker; beyond this it starts afresh.
 KEPT_PARTS = 500_000
+#: Text bytes looked up at once; the arrays for that take some twenty times as much.
+GROUP_BYTES = 1 << 18
+#: Words merged in one call; the library needs several hundred bytes for each until it returns.
+MERGED_WORDS = 1024
 
 # The words that a byte-level vocabulary merges within, for ASCII text.
 _ASCII_WORDS = re.compile(
@@ -72,7 +78,7 @@ class TextEncoder:
                 continue
             group.append(text.encode())
             size += len(group[-1])
-            if size >= SLICE_BYTES:
+            if size >= GROUP_BYTES:
                 out += self._group(group)
                 group, size = [], 0
         return out + self._group(group)
@@ -129,21 +135,23 @@ class TextEncoder:
                 split[part] = self.words.findall(part)
             else:
                 other.append(part)
-        words = list({w for found in split.values() for w in found}.union(single))
-        if words:
+        for words in batched({w for found in split.values() for w in found}.union(single), MERGED_WORDS):
             written = "\0".join(words).encode().decode("latin-1").translate(_BYTE_LETTERS).split(_BYTE_LETTERS[0])
             found = self.merge.encode(written, is_pretokenized=True, add_special_tokens=False)
             packed = array("I", found.ids).tobytes()
             ends = (np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)).cumsum() * 4).tolist()
-            ids = {word: packed[a:b] for word, a, b in zip(words, [0, *ends], ends)}
+            ids |= {word: packed[a:b] for word, a, b in zip(words, [0, *ends], ends)}
         for part, found in split.items():
             ids[part] = b"".join([ids[w] for w in found])
-        for part, found in zip(other, self.full.encode_batch_fast(other, add_special_tokens=False)):
-            ids[part] = array("I", found.ids).tobytes()
+        for some in batched(other, MERGED_WORDS):
+            for part, found in zip(some, self.full.encode_batch_fast(list(some), add_special_tokens=False)):
+                ids[part] = array("I", found.ids).tobytes()
         return [ids[part] for part in parts]
 
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> TextEncoder:
     """The worker's encoder for one vocabulary file."""
+    # Spark runs a task on every core already; the tokenizers' own threads would each keep memory of their own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -27,6 +29,20 @@ def test_same_ids_as_the_whole_text(name):
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_encoding_starts_no_threads():
+    """A worker has one core; each thread more would keep memory of its own."""
+    code = """if True:
+        import os, sys
+        from panecraft.llm.tokens import encoder
+        encode = encoder(sys.argv[1])
+        before = len(os.listdir("/proc/self/task"))
+        encode.encode([f"中{k} word{k}" for k in range(5000)])
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", code, vocabulary("byte_bpe_50k.json")], env=env, capture_output=True, text=True, check=True)
+    assert done.stdout.split() == ["0"]
+
+
 def test_token_file_reads_single_documents(tmp_path, monkeypatch):
     monkeypatch.setattr("panecraft.llm.token_files.FRAME_IDS", 10)
     docs = [(3, np.arange(25, dtype=np.uint32)), (None, np.zeros(0, np.uint32)), (7, np.full(10, 70000, np.uint32))]
